@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -39,7 +40,7 @@ def _same(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, str):
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
