@@ -129,9 +129,9 @@ def spike_flags(zone_rows: DataFrame) -> DataFrame:
 def signals_table(spine: Spine, params: SignalParams = SignalParams()) -> DataFrame:
     """The 15-column signals table: per-pair rows with market-wide columns repeated."""
     pairs = best_opportunity(spread_statistics(spine, params))
-    market = divergence_statistics(spine, params).select(
-        "timestamp", "divergence", "divergence_z", "negative_price_flag"
-    ).join(spike_flags(zone_rolling(spine, params)), "timestamp", "left")
+    market = divergence_statistics(spine, params).select("timestamp", "divergence", "divergence_z").join(
+        spike_flags(zone_rolling(spine, params)), "timestamp", "left"
+    )
     return pairs.join(market, "timestamp", "left").select(
         "timestamp", "spread_pair", "spread_value", "roll_mean", "roll_std", "z_score",
         "arb_candidate", "persistent", "trade_direction", "divergence", "divergence_z",

@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from wattspread.config import BACKFILL_TIME_ZONE, LiveParams
 from wattspread.operators.backfill import chunk_plan
 from wattspread.operators.ranges import rows_in_ranges
-from wattspread.session import bounded_broadcast, new_work_dir, prepare
+from wattspread.session import bounded_broadcast, prepare
 from wattspread.sources import feed as feedops
-from wattspread.sources.store import TableStore, inserted_per, report
-from wattspread.sources.tables import read_feed, read_prices, read_requests, read_zones, table_path
-
-
-def seeded_store(spark: SparkSession, tables_dir: str) -> TableStore:
-    """A new store under the shared checkpoint folder whose prices start as the folder's."""
-    return TableStore(spark, new_work_dir(spark, "store"), {"prices": [table_path(tables_dir, "prices")]})
+from wattspread.sources.store import TableStore, inserted_per, report, seeded_store
+from wattspread.sources.tables import read_feed, read_prices, read_requests, read_zones
 
 
 def normalized_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

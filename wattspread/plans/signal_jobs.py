@@ -19,6 +19,7 @@ from wattspread.operators.signals import (
 )
 from wattspread.operators.spine import Spine, build_spine
 from wattspread.session import bounded_broadcast, prepare
+from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_pairs, read_prices
 
 
@@ -238,3 +239,14 @@ def recent_prices(
         as_of = latest_price_time(prices)
     zones = bounded_broadcast(pair_zone_names(read_pairs(spark, tables_dir)))
     return recent_prices_of(prices, zones, as_of, hours)
+
+
+def batch_signals(
+    spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams(), store: TableStore | None = None
+) -> DataFrame:
+    """Compute the signals table from the stored prices and store rows whose key is new.
+
+    Creates the signals table if absent and returns the inserted rows.
+    """
+    store = store or seeded_store(spark, tables_dir)
+    return store.insert_new("signals", signals_table(load_spine(spark, tables_dir, params), params))

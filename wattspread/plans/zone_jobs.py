@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattspread.config import ZoneStatsParams
 from wattspread.operators.episodes import runs
 from wattspread.operators.zone_stats import daily_ranges, row_statistics, weekly_stats, zone_stats_table
 from wattspread.session import bounded_broadcast, prepare
+from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_prices, read_zones
 
-PRICE = F.col("price_eur_mwh")
+
+
+def _price() -> Column:
+    return F.col("price_eur_mwh")
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +61,8 @@ def price_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     step = (F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(within_day))) / 60_000_000.0
     return prices.withColumn("_step", step).groupBy("zone", "date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(PRICE).alias("priced_rows"),
-        F.count_if(PRICE < 0).alias("negative_rows"),
+        F.count(_price()).alias("priced_rows"),
+        F.count_if(_price() < 0).alias("negative_rows"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.min("_step").alias("min_step_minutes"),
@@ -68,7 +72,7 @@ def price_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_price_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every negative stored price with the number of zones negative at that time."""
-    negative = _prices(spark, tables_dir).where(PRICE < 0)
+    negative = _prices(spark, tables_dir).where(_price() < 0)
     return negative.select(
         "timestamp", "zone", "price_eur_mwh",
         F.count(F.lit(1)).over(Window.partitionBy("timestamp")).alias("zones_negative"),
@@ -77,14 +81,14 @@ def negative_price_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_price_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: maximal runs of consecutive rows with a negative price."""
-    prices = _prices(spark, tables_dir).withColumn("_neg", F.coalesce(PRICE < 0, F.lit(False)))
+    prices = _prices(spark, tables_dir).withColumn("_neg", F.coalesce(_price() < 0, F.lit(False)))
     flagged = runs(prices, ["zone"], "timestamp", "_neg")
     return flagged.groupBy("zone", "_run").agg(
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
         F.count(F.lit(1)).alias("rows"),
-        F.min(PRICE).alias("min_price"),
-        F.avg(PRICE).alias("avg_price"),
+        F.min(_price()).alias("min_price"),
+        F.avg(_price()).alias("avg_price"),
     ).drop("_run")
 
 
@@ -94,8 +98,8 @@ def approx_daily_price_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     ``percentile_approx`` keeps a mergeable sketch per group, so each day is
     summarised map-side; the rank error is at most n / ``accuracy``.
     """
-    priced = _prices(spark, tables_dir).where(PRICE.isNotNull())
-    q = F.percentile_approx(PRICE, [0.1, 0.5, 0.9], accuracy)
+    priced = _prices(spark, tables_dir).where(_price().isNotNull())
+    q = F.percentile_approx(_price(), [0.1, 0.5, 0.9], accuracy)
     return priced.groupBy("zone", F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")
     ).select("zone", "date", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
@@ -103,7 +107,7 @@ def approx_daily_price_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 def intra_country_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spreads between zones of the same country at every timestamp both have a price."""
-    prices = _prices(spark, tables_dir).where(PRICE.isNotNull())
+    prices = _prices(spark, tables_dir).where(_price().isNotNull())
     zones = read_zones(spark, tables_dir).where(F.col("country_code").isNotNull()).select("zone", "country_code")
     a = zones.select(F.col("zone").alias("zone_a"), "country_code")
     b = zones.select(F.col("zone").alias("zone_b"), "country_code")
@@ -115,3 +119,16 @@ def intra_country_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.join(right, ["timestamp", "zone_b"]).select(
         "country_code", "timestamp", "zone_a", "zone_b", (F.col("price_a") - F.col("price_b")).alias("spread")
     )
+
+
+def batch_zone_stats(
+    spark: SparkSession, tables_dir: str, params: ZoneStatsParams = ZoneStatsParams(), store: TableStore | None = None
+) -> DataFrame:
+    """Compute zone statistics for every stored price row and store rows whose key is new.
+
+    Creates the zone_stats table if absent and returns the inserted rows.
+    Zones are those with price rows; a zone without rows has nothing to
+    compute and is absent from the result.
+    """
+    store = store or seeded_store(spark, tables_dir)
+    return store.insert_new("zone_stats", zone_stats_table(_prices(spark, tables_dir), params))

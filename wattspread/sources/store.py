@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wattspread.schemas import KEYS, STORED_TABLES
-from wattspread.session import checkpoint_dir
+from wattspread.session import checkpoint_dir, new_work_dir
+from wattspread.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -98,3 +99,8 @@ def report(job: str, **counts: object) -> dict[str, object]:
     """Log a job's counts and return them."""
     log.info("%s: %s", job, counts)
     return dict(counts)
+
+
+def seeded_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """A new store under the shared checkpoint folder whose prices start as the folder's."""
+    return TableStore(spark, new_work_dir(spark, "store"), {"prices": [table_path(tables_dir, "prices")]})
