@@ -69,10 +69,10 @@ class TableStore:
             rows = rows.where(F.col("timestamp") < F.lit(until))
         return rows
 
-    def insert_new(
+    def pending(
         self, name: str, rows: DataFrame, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        """Append the rows whose key is not stored yet and return exactly those rows.
+        """The rows whose key is not stored yet, materialised with a reliable checkpoint.
 
         ``rows`` must hold one row per key.  ``since`` / ``until`` bound the
         timestamps of ``rows`` when known, so only those dates are read for
@@ -83,12 +83,31 @@ class TableStore:
         columns = [f.name for f in STORED_TABLES[name].fields]
         existing = self.read(name, since, until).select(*keys)
         checkpoint_dir(self.spark)
-        new = rows.select(*columns).join(existing, keys, "left_anti").checkpoint(eager=True)
-        new.withColumn(PARTITION, F.to_date("timestamp")).write.mode("append").partitionBy(PARTITION).parquet(
-            self.path(name)
-        )
+        return rows.select(*columns).join(existing, keys, "left_anti").checkpoint(eager=True)
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append rows (already checked by ``pending``) and return how many were written."""
+        n = rows.count()
+        if n:
+            rows.withColumn(PARTITION, F.to_date("timestamp")).write.mode("append").partitionBy(PARTITION).parquet(
+                self.path(name)
+            )
+        return n
+
+    def insert_new(
+        self, name: str, rows: DataFrame, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """Append the rows whose key is not stored yet and return exactly those rows."""
+        new = self.pending(name, rows, since, until)
+        self.append(name, new)
         return new
 
+    def appended(self, name: str) -> DataFrame:
+        """Rows appended to ``name`` by jobs (seed rows excluded)."""
+        self.create_if_absent(name)
+        schema = STORED_TABLES[name]
+        return self.spark.read.schema(_with_partition(schema)).parquet(self.path(name)).drop(PARTITION)
+
 
 def inserted_per(rows: DataFrame, column: str) -> dict[str, int]:
     """Rows per value of ``column`` (a small report, e.g. per zone)."""
