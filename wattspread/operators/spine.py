@@ -1,8 +1,8 @@
 """The market spine: one row per timestamp at which any signal zone has a price row.
 
 Signal windows count spine rows, not time: a timestamp that only a third zone
-has still uses up one row of every pair's frame.  The spine is built once per
-job as one row per timestamp carrying the zones' prices as a map (the aligned
+has still uses up one row of every pair's frame.  The spine is built and checkpointed once
+per job as one row per timestamp carrying the zones' prices as a map (the aligned
 price matrix in long form) plus the market-wide aggregates, then numbered and
 cut into blocks for the trailing windows (see ``functions.rolling``).
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattspread.config import DEFAULT_BLOCK_ROWS, SignalParams
 from wattspread.functions.rolling import number_rows, with_blocks
-from wattspread.session import bounded_broadcast
+from wattspread.session import bounded_broadcast, checkpoint_dir
 
 
 def signal_zones(prices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -70,11 +70,15 @@ def build_spine(
     params: SignalParams = SignalParams(),
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Spine:
-    zones = bounded_broadcast(signal_zones(prices, pairs))
-    use = bounded_broadcast(used_pairs(pairs, zones))
+    checkpoint_dir(prices.sparkSession)
+    zones = bounded_broadcast(signal_zones(prices, pairs).checkpoint())
+    use = bounded_broadcast(used_pairs(pairs, zones).checkpoint())
     matrix = price_matrix(zone_prices(prices, zones), params.negative_price_threshold)
     numbered = number_rows(matrix, [], "timestamp")
-    return Spine(with_blocks(numbered, "rn", params.lookback_rows, block_rows), use, zones)
+    # The spine feeds the pair, zone and market branches; materialise it once
+    # instead of re-aggregating the prices in each branch.
+    rows = with_blocks(numbered, "rn", params.lookback_rows, block_rows).checkpoint()
+    return Spine(rows, use, zones)
 
 
 def pair_grid(spine: Spine) -> DataFrame:
