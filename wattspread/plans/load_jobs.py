@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattspread.config import BACKFILL_TIME_ZONE, LiveParams
 from wattspread.operators.backfill import chunk_plan
 from wattspread.operators.ranges import rows_in_ranges
+from wattspread.operators.trial import conflicts, decide_in_order
 from wattspread.session import bounded_broadcast, prepare
 from wattspread.sources import feed as feedops
 from wattspread.sources.store import TableStore, inserted_per, report, seeded_store
@@ -174,3 +175,58 @@ def backfill_monthly(
     store = store or seeded_store(spark, tables_dir)
     inserted, _ = backfill(store, normalized, read_requests(spark, tables_dir), time_zone)
     return inserted
+
+
+def trial_responses(normalized: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per valid trial request and timestamp of its zone in range: the first-arriving price."""
+    ranges = requests.where(F.col("kind") == "range").select("request_id", "zone", "range_start", "range_end")
+    firsts = feedops.first_arrivals(feedops.valid_rows(normalized))
+    return rows_in_ranges(firsts, ranges).select("request_id", "timestamp", "zone", "price_eur_mwh")
+
+
+def trial_load(
+    store: TableStore, normalized: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Plain-append every trial request in request_id order; return appended rows and a status per request.
+
+    A request is rejected whole when a response key is already in prices or
+    was appended by an earlier request; an empty response stores nothing.
+    """
+    store.create_if_absent("prices")
+    trials = requests.where(F.col("kind") == "range")
+    responses = trial_responses(normalized, trials).checkpoint()
+    stored_keys = store.read("prices").select("timestamp", "zone")
+    clashing = responses.join(stored_keys, ["timestamp", "zone"], "left_semi").select("request_id").distinct()
+    candidates = responses.select("request_id").distinct().join(clashing, "request_id", "left_anti")
+    stored = decide_in_order(responses, candidates)
+    appended = responses.join(stored, "request_id", "left_semi").checkpoint()
+    store.append("prices", appended.select("timestamp", "zone", "price_eur_mwh"))
+    rows = responses.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
+    clash = conflicts(responses, stored_keys, stored)
+    invalid = F.col("range_end").isNull() | (F.col("range_start") >= F.col("range_end"))
+    n = F.when(invalid, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("long")
+    c = F.when(invalid, F.lit(0)).otherwise(F.coalesce("conflicts", F.lit(0))).cast("long")
+    status = (
+        F.when(invalid, F.lit("invalid"))
+        .when(n == 0, F.lit("empty"))
+        .when(c > 0, F.lit("rejected"))
+        .otherwise(F.lit("stored"))
+    )
+    report_df = trials.join(rows, "request_id", "left").join(clash, "request_id", "left").select(
+        "request_id", "zone", n.alias("rows"), c.alias("conflicts"), status.alias("status")
+    )
+    return appended, report_df
+
+
+def trial_range_load(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rows appended by plain-append trial loads: request_id, timestamp, zone, price."""
+    store = store or seeded_store(spark, tables_dir)
+    appended, _ = trial_load(store, normalized_feed(spark, tables_dir), read_requests(spark, tables_dir))
+    return appended
+
+
+def trial_load_status(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Per trial request: response rows, conflicting keys and whether it was stored."""
+    store = store or seeded_store(spark, tables_dir)
+    _, status = trial_load(store, normalized_feed(spark, tables_dir), read_requests(spark, tables_dir))
+    return status
