@@ -45,6 +45,7 @@ CASES = [
     (load_jobs.ingest_recent, "ingest_recent", ["timestamp", "zone"]),
     (load_jobs.feed_price_revisions, "feed_price_revisions", ["timestamp", "zone"]),
     (load_jobs.request_load_report, "request_load_report", ["request_id"]),
+    (load_jobs.backfill_monthly, "backfill_monthly", ["timestamp", "zone"]),
 ]
 
 
