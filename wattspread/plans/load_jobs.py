@@ -42,9 +42,9 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_feed(store: TableStore, normalized: DataFrame) -> tuple[DataFrame, dict[str, object]]:
     """Insert the first arrival of every feed key not stored yet; return rows and counts."""
-    counts = feedops.feed_counts(normalized)
-    inserted = store.insert_new("prices", feedops.first_arrivals(feedops.valid_rows(normalized)))
-    return inserted, report("merge_feed_into_prices", dropped=counts["rejected"], inserted=inserted.count())
+    observed, counts = feedops.observe_counts(normalized)
+    inserted = store.insert_new("prices", feedops.first_arrivals(feedops.valid_rows(observed)))
+    return inserted, report("merge_feed_into_prices", dropped=counts.get["rejected"], inserted=inserted.count())
 
 
 def merge_feed_into_prices(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -68,12 +68,14 @@ def ingest(
 ) -> tuple[DataFrame, dict[str, object]]:
     """Store the first arrivals of listed zones in [as_of - hours, as_of) that are new."""
     since = as_of - timedelta(hours=hours)
-    valid = feedops.valid_rows(normalized)
+    observed, counts = feedops.observe_counts(normalized)
+    valid = feedops.valid_rows(observed)
     window = valid.where((F.col("timestamp") >= F.lit(since)) & (F.col("timestamp") < F.lit(as_of)))
     listed = window.join(bounded_broadcast(zones.select("zone").distinct()), "zone", "left_semi")
     inserted = store.insert_new("prices", feedops.first_arrivals(listed), since=since, until=as_of)
-    rejected = normalized.where(F.col("reason").isNotNull()).count()
-    return inserted, report("ingest_recent", as_of=as_of, rejected=rejected, inserted=inserted_per(inserted, "zone"))
+    return inserted, report(
+        "ingest_recent", as_of=as_of, rejected=counts.get["rejected"], inserted=inserted_per(inserted, "zone")
+    )
 
 
 def ingest_recent(

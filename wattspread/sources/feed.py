@@ -9,7 +9,7 @@ landed_at, then batch_id, then line_no; the earliest arrival of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattspread.functions.expressions import clean_price, parse_feed_timestamp
@@ -72,11 +72,20 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     )
 
 
-def feed_counts(normalized: DataFrame) -> dict[str, int]:
-    """Rows read, valid and rejected (one small aggregate)."""
-    row = normalized.agg(
+def observe_counts(normalized: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach counters to ``normalized``: rows read, valid, rejected and the latest valid timestamp.
+
+    The counters are filled by the first action that runs the plan, so
+    counting costs no extra pass over the feed; read them with ``.get``
+    after that action.
+    """
+    obs = Observation("feed_counts")
+    valid = F.col("reason").isNull()
+    observed = normalized.observe(
+        obs,
         F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    ).first()
-    return row.asDict()
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("rejected"),
+        F.max(F.when(valid, F.col("timestamp"))).alias("latest"),
+    )
+    return observed, obs
