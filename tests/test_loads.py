@@ -151,3 +151,10 @@ def test_live_refresh_reports_each_stage(spark, scratch, data_dir):
     got = {r["stage"]: r["status"] for r in report.collect()}
     assert got == {"ingest": "ok", "signals": "ok", "zone_stats": "ok"}
     assert store.appended("signals").count() > 0
+
+
+def test_store_tables_are_queryable_in_sql(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.register()
+    assert spark.sql("SELECT count(*) AS n FROM signals").first()["n"] == 0
+    assert [f.name for f in spark.table("zone_stats").schema.fields][:3] == ["timestamp", "zone", "daily_min"]

@@ -20,7 +20,7 @@ from wattspread.operators.signals import (
 from wattspread.operators.spine import Spine, build_spine
 from wattspread.session import bounded_broadcast, prepare
 from wattspread.sources.store import TableStore, seeded_store
-from wattspread.sources.tables import read_pairs, read_prices
+from wattspread.sources.tables import read_pairs, read_prices, scan_prices
 
 
 def load_spine(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> Spine:
@@ -186,7 +186,7 @@ def two_zone_prices(prices: DataFrame, zone_a: str, zone_b: str) -> DataFrame:
 def pair_spread(spark: SparkSession, tables_dir: str, zone_a: str = "DE_LU", zone_b: str = "FR") -> DataFrame:
     """Ad-hoc spread between any two zones on the union of their timestamps."""
     prepare(spark)
-    return two_zone_prices(read_prices(spark, tables_dir), zone_a, zone_b)
+    return two_zone_prices(scan_prices(spark, tables_dir, (zone_a, zone_b)), zone_a, zone_b)
 
 
 def pair_spread_tail(
@@ -194,7 +194,7 @@ def pair_spread_tail(
 ) -> DataFrame:
     """The latest ``rows`` spreads of two zones, oldest first, named after the zones."""
     prepare(spark)
-    both = two_zone_prices(read_prices(spark, tables_dir), zone_a, zone_b)
+    both = two_zone_prices(scan_prices(spark, tables_dir, (zone_a, zone_b)), zone_a, zone_b)
     return (
         both.orderBy(F.desc("timestamp"))
         .limit(rows)
@@ -211,7 +211,7 @@ def pair_spread_tail(
 def price_matrix(spark: SparkSession, tables_dir: str, zones: tuple[str, ...] = DEFAULT_ZONES) -> DataFrame:
     """One row per timestamp any listed zone has, one price column per zone."""
     prepare(spark)
-    prices = read_prices(spark, tables_dir).where(F.col("zone").isin(*zones))
+    prices = scan_prices(spark, tables_dir, zones)
     wide = prices.groupBy("timestamp").pivot("zone", list(zones)).agg(F.max("price_eur_mwh"))
     return wide.select("timestamp", *[F.col(z).cast("double").alias(z) for z in zones])
 

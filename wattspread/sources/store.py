@@ -103,6 +103,12 @@ class TableStore:
         self.append(name, new)
         return new
 
+    def register(self) -> None:
+        """Create the stored tables if absent and expose them to ``spark.sql`` as views
+        named prices, signals and zone_stats."""
+        for name in STORED_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
     def appended(self, name: str) -> DataFrame:
         """Rows appended to ``name`` by jobs (seed rows excluded)."""
         self.create_if_absent(name)

@@ -27,6 +27,11 @@ def read_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_prices(read_table(spark, tables_dir, "prices"))
 
 
+def scan_prices(spark: SparkSession, tables_dir: str, zones: list[str] | tuple[str, ...]) -> DataFrame:
+    """Stored prices of the listed zones; the zone filter is pushed into the Parquet scan."""
+    return read_prices(spark, tables_dir).where(F.col("zone").isin(*zones))
+
+
 def read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spread_pairs")
 
