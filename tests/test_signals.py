@@ -139,3 +139,16 @@ def test_params_change_thresholds(spark):
     spine = build_spine(spread_prices(spark, [0, 0, 0, 0, 0, 30]), pairs(spark, [("DE_LU", "FR")]))
     strict = SignalParams(abs_spread_threshold=40.0)
     assert not _rows(spread_statistics(spine, strict))[-1]["arb_candidate"]
+
+
+def test_price_lookup_by_join_equals_map(spark):
+    rows = [(quarter(i), z, None if (i + k) % 9 == 0 else float((i * 29 + k * 5) % 70 - 15))
+            for i in range(120) for k, z in enumerate(("DE_LU", "FR", "NL", "BE"))]
+    p = pairs(spark, [("DE_LU", "FR"), ("FR", "NL"), ("BE", "DE_LU")])
+    by_map = signals_table(build_spine(prices(spark, rows), p)).orderBy("timestamp", "spread_pair").collect()
+    by_join = signals_table(build_spine(prices(spark, rows), p, map_max_zones=0)).orderBy(
+        "timestamp", "spread_pair").collect()
+    assert by_map == by_join
+    vol_map = zone_rolling(build_spine(prices(spark, rows), p)).orderBy("timestamp", "zone").collect()
+    vol_join = zone_rolling(build_spine(prices(spark, rows), p, map_max_zones=0)).orderBy("timestamp", "zone").collect()
+    assert vol_map == vol_join
