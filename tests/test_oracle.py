@@ -39,6 +39,8 @@ CASES = [
     (zone_jobs.intra_country_spreads, "intra_country_spreads", ["timestamp", "zone_a", "zone_b"]),
     (flow_jobs.interconnector_utilisation, "interconnector_utilisation", ["timestamp", "from_zone", "to_zone"]),
     (flow_jobs.spread_with_utilisation, "spread_with_utilisation", ["timestamp", "spread_pair"]),
+    (flow_jobs.congested_spreads, "congested_spreads", ["timestamp", "spread_pair"]),
+    (load_jobs.feed_range_load, "feed_range_load", ["request_id", "timestamp"]),
     (load_jobs.normalize_feed, "normalize_feed", ["batch_id", "line_no"]),
     (load_jobs.feed_rejects, "feed_rejects", ["batch_id", "line_no"]),
     (load_jobs.merge_feed_into_prices, "merge_feed_into_prices", ["timestamp", "zone"]),

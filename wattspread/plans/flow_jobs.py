@@ -52,3 +52,27 @@ def spread_with_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("_ab") | F.col("_ba"))
         .select("timestamp", "spread_pair", "spread_value", "util_a_to_b", "util_b_to_a")
     )
+
+
+def congested_spreads(
+    spark: SparkSession, tables_dir: str, threshold: float = 20.0, full: float = 0.95
+) -> DataFrame:
+    """Large spreads whose profitable direction is (nearly) full.
+
+    A spread above ``threshold`` in size calls for power to flow from the
+    cheap zone to the expensive one.  When that direction's utilisation is at
+    least ``full`` the interconnector cannot carry more, so the spread is a
+    congestion rent rather than a tradable opportunity.  Columns: timestamp,
+    spread_pair, spread_value, flow_direction (cheap zone -> expensive zone)
+    and utilisation of that direction.
+    """
+    rows = spread_with_utilisation(spark, tables_dir).where(F.abs("spread_value") > threshold)
+    pairs = read_pairs(spark, tables_dir).select("spread_pair", "zone_a", "zone_b")
+    toward_a = F.col("spread_value") > 0
+    util = F.when(toward_a, F.col("util_b_to_a")).otherwise(F.col("util_a_to_b"))
+    direction = F.when(toward_a, F.concat_ws(" -> ", "zone_b", "zone_a")).otherwise(
+        F.concat_ws(" -> ", "zone_a", "zone_b")
+    )
+    return rows.join(bounded_broadcast(pairs), "spread_pair").select(
+        "timestamp", "spread_pair", "spread_value", direction.alias("flow_direction"), util.alias("utilisation")
+    ).where(F.col("utilisation") >= full)

@@ -232,3 +232,14 @@ def trial_load_status(spark: SparkSession, tables_dir: str, store: TableStore |
     store = store or seeded_store(spark, tables_dir)
     _, status = trial_load(store, normalized_feed(spark, tables_dir), read_requests(spark, tables_dir))
     return status
+
+
+def feed_range_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch request with a valid range: the first-arriving price of every period of its zone in range.
+
+    This is what a range request to the price service returns, served from
+    the landed feed; requests with an open or reversed range return nothing.
+    """
+    requests = read_requests(spark, tables_dir).select("request_id", "zone", "range_start", "range_end")
+    firsts = feedops.first_arrivals(feedops.valid_rows(normalized_feed(spark, tables_dir)))
+    return rows_in_ranges(firsts, requests).select("request_id", "timestamp", "zone", "price_eur_mwh")
