@@ -36,8 +36,20 @@ def read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spread_pairs")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    Feed rows carry a costly per-row parse; a feed landed as one large file
+    would otherwise be parsed by a single task.  A feed of many files keeps
+    its scan splits and pays no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "price_feed")
+    """The landed feed, spread over the session's cores for parsing."""
+    return spread_scan(read_table(spark, tables_dir, "price_feed"))
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
