@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 from wattspread.operators.backfill import chunk_plan
 from wattspread.plans.live_jobs import refresh
 from wattspread.schemas import FETCH_REQUESTS, PRICE_FEED

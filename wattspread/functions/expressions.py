@@ -47,13 +47,6 @@ def trade_direction(spread: Column, zone_a: Column, zone_b: Column) -> Column:
     )
 
 
-def signed_direction(spread: Column, zone_a: Column, zone_b: Column) -> Column:
-    """Direction of a spread known to be non-zero: positive, else negative."""
-    return F.when(
-        spread > 0, F.concat(F.lit("Buy "), zone_b, F.lit(", Sell "), zone_a)
-    ).otherwise(F.concat(F.lit("Buy "), zone_a, F.lit(", Sell "), zone_b))
-
-
 def week_ending(day: Column) -> Column:
     """The Sunday that closes the Monday-to-Sunday week containing ``day``."""
     return F.next_day(F.date_sub(day, 1), "Sun")

@@ -72,15 +72,6 @@ def trailing(keys: Sequence[str], rn: str, rows: int) -> WindowSpec:
     return series_window(keys, rn).rowsBetween(-(rows - 1), 0)
 
 
-def trailing_range(keys: Sequence[str], rn: str, rows: int) -> WindowSpec:
-    """Rows whose position lies within the last ``rows`` positions.
-
-    Use this when absent positions (rows not materialised) must still use up
-    the frame, as with a pair that has no price at a spine timestamp.
-    """
-    return Window.partitionBy(*keys, BLOCK).orderBy(rn).rangeBetween(-(rows - 1), 0)
-
-
 def originals(df: DataFrame) -> DataFrame:
     """Drop the block copies and the block columns."""
     return df.where(~F.col(COPY)).drop(BLOCK, COPY)
@@ -96,7 +87,3 @@ def zscore(x: Column, mean: Column, std: Column) -> Column:
     """``(x - mean) / std``; NULL when the deviation is 0 or an input is NULL."""
     return (x - mean) / F.nullif(std, F.lit(0.0))
 
-
-def exact_mean(values: Column) -> Column:
-    """Mean of prices as a sum of DECIMAL(38, 10) values, free of rounding drift."""
-    return F.avg(values.cast("decimal(38,10)")).cast("double")
