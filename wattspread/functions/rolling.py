@@ -23,26 +23,35 @@ BLOCK = "_blk"
 COPY = "_copy"
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str = "rn") -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str = "rn",
+    day_counts: DataFrame | None = None,
+) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key, by ``order``.
 
     ``order`` must be unique within a key.  Rows are counted per (key, UTC
     date); a running total over the small per-date table gives each date its
     offset, and ``row_number`` within a date finishes the count.  No task holds
     more than one key's date.
+
+    ``day_counts`` may supply that per-date table when the caller aggregates
+    by (key, date) anyway: columns ``keys``, ``date`` and ``rows``.  Its other
+    columns are carried onto every row, so one join serves both.
     """
     keys = list(keys)
-    day = "_rn_day"
-    dated = df.withColumn(day, F.unix_date(F.to_date(order)))
-    counts = dated.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_rn_n"))
+    day = "date"
+    dated = df.withColumn(day, F.to_date(order))
+    if day_counts is None:
+        day_counts = dated.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, day, F.coalesce(F.sum("_rn_n").over(before), F.lit(0)).alias("_rn_off"))
+    offsets = day_counts.withColumn("_rn_off", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    carried = [c for c in offsets.columns if c not in (*keys, day) and c not in dated.columns]
     within = Window.partitionBy(*keys, day).orderBy(order)
-    return (
-        dated.join(offsets, [*keys, day])
-        .withColumn(out, F.col("_rn_off") + F.row_number().over(within))
-        .drop(day, "_rn_off")
-    )
+    joined = dated.join(offsets.select(*keys, day, *carried), [*keys, day])
+    return joined.withColumn(out, F.col("_rn_off") + F.row_number().over(within)).drop("_rn_off")
 
 
 def with_blocks(df: DataFrame, rn: str, lookback: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
