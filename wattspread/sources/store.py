@@ -43,14 +43,18 @@ class TableStore:
     spark: SparkSession
     root: str
     seeds: Mapping[str, Iterable[str]] = field(default_factory=dict)
+    _created: set[str] = field(default_factory=set, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def create_if_absent(self, name: str) -> None:
         """Create the table folder; appending an empty frame leaves existing rows as they are."""
+        if name in self._created:
+            return
         schema = _with_partition(STORED_TABLES[name])
         self.spark.createDataFrame([], schema).write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
+        self._created.add(name)
 
     def read(self, name: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows of ``name`` (seed and appended), optionally limited to [since, until)."""
