@@ -48,6 +48,7 @@ CASES = [
     (load_jobs.feed_price_revisions, "feed_price_revisions", ["timestamp", "zone"]),
     (load_jobs.request_load_report, "request_load_report", ["request_id"]),
     (load_jobs.backfill_monthly, "backfill_monthly", ["timestamp", "zone"]),
+    (load_jobs.backfill_chunk_plan, "backfill_chunk_plan", ["request_id", "chunk_no"]),
 ]
 
 

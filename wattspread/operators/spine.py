@@ -87,9 +87,10 @@ def build_spine(
 ) -> Spine:
     checkpoint_dir(prices.sparkSession)
     zone_list = signal_zones(prices, pairs).checkpoint()
-    with_map = zone_list.count() <= map_max_zones
-    zones = bounded_broadcast(zone_list)
-    use = bounded_broadcast(used_pairs(pairs, zones).checkpoint())
+    zone_count = zone_list.count()
+    with_map = zone_count <= map_max_zones
+    zones = bounded_broadcast(zone_list, rows=zone_count)
+    use = bounded_broadcast(used_pairs(pairs, zones))
     signal_prices = zone_prices(prices, zones)
     market = market_rows(signal_prices, params.negative_price_threshold, with_map)
     numbered = number_rows(market, [], "timestamp")
