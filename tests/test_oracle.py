@@ -40,6 +40,7 @@ CASES = [
     (flow_jobs.interconnector_utilisation, "interconnector_utilisation", ["timestamp", "from_zone", "to_zone"]),
     (flow_jobs.spread_with_utilisation, "spread_with_utilisation", ["timestamp", "spread_pair"]),
     (flow_jobs.congested_spreads, "congested_spreads", ["timestamp", "spread_pair"]),
+    (signal_jobs.weekly_pair_correlation, "weekly_pair_correlation", ["spread_pair", "week_ending"]),
     (load_jobs.feed_range_load, "feed_range_load", ["request_id", "timestamp"]),
     (load_jobs.normalize_feed, "normalize_feed", ["batch_id", "line_no"]),
     (load_jobs.feed_rejects, "feed_rejects", ["batch_id", "line_no"]),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspread.config import DEFAULT_ZONES, SignalParams
-from wattspread.functions.expressions import trade_direction
+from wattspread.functions.expressions import trade_direction, week_ending
 from wattspread.operators.episodes import runs
 from wattspread.operators.signals import (
     best_per_timestamp,
@@ -250,3 +250,21 @@ def batch_signals(
     """
     store = store or seeded_store(spark, tables_dir)
     return store.insert_new("signals", signals_table(load_spine(spark, tables_dir, params), params))
+
+
+def weekly_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured pair and Monday-to-Sunday week: how closely the two zones' prices move.
+
+    Pearson correlation of both zones' prices over the timestamps at which
+    both are priced, with the count and mean spread.  Coupled markets sit
+    near 1; a falling correlation marks a border that decouples the zones.
+    The week is labelled by its Sunday.
+    """
+    prepare(spark)
+    pairs = bounded_broadcast(read_pairs(spark, tables_dir))
+    both = paired_prices(read_prices(spark, tables_dir), pairs)
+    return both.groupBy("spread_pair", week_ending(F.to_date("timestamp")).alias("week_ending")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.corr("price_a", "price_b").alias("price_correlation"),
+        F.avg("spread_value").alias("avg_spread"),
+    )
