@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from wattspread.session import new_work_dir, prepare
@@ -90,3 +91,14 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(v) for v in values], out=offsets[1:])
     flat = np.concatenate(values) if values else np.empty(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
+
+
+def with_columns(docs: DataFrame, carry: tuple[str, ...], own: str) -> StructType:
+    """The schema of an operator that brings the columns ``carry`` along and adds its ``own`` ones."""
+    fields = [f for f in docs.schema.fields if f.name in carry]
+    return StructType(fields + StructType.fromDDL(own).fields)
+
+
+def output(batch: pa.RecordBatch, carry: list[str], own: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A batch of carried and own columns."""
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), *own.values()], [*carry, *own])

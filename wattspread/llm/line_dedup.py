@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wattspread.llm.common import session, stored, utf8
+from wattspread.llm.common import output, session, stored, utf8, with_columns
 from wattspread.session import new_work_dir
 
 FANOUT = 4
@@ -103,11 +103,11 @@ def _keys(min_chars: int):
     return keys
 
 
-def _without(min_chars: int):
+def _without(min_chars: int, carry: list[str]):
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, dropped = [], [], []
-            for text, gone in zip(utf8(batch.column("text")), batch.column("gone").to_pylist(), strict=True):
+            for text, gone in zip(utf8(batch.column("text")), batch.column("gone_lines").to_pylist(), strict=True):
                 lines = text.split(b"\n")
                 left = lines
                 if gone:
@@ -116,32 +116,33 @@ def _without(min_chars: int):
                 texts.append(b"\n".join(left))
                 before.append(len(lines))
                 dropped.append(len(lines) - len(left))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"])
+            yield output(batch, carry, {"text": pa.array(texts, pa.binary()).cast(pa.string()),
+                                        "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())})
     return kept
 
 
-def dedup_lines(docs: DataFrame, batches: int = FANOUT, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def dedup_lines(docs: DataFrame, batches: int = FANOUT, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Drop lines that ``min_docs`` or more documents hold, except in the largest ``doc_id`` holding them.
 
     Lines shorter than ``min_chars`` code points always stay.  ``docs`` has
-    ``doc_id`` and ``text``; other columns are ignored.  The documents enter the
+    ``doc_id`` and ``text``.  The documents enter the
     runs in ``batches`` batches, as they would arrive over time; the result does
-    not depend on their number.  Returns ``doc_id``, ``text`` without the
+    not depend on their number.  Returns the columns named by ``carry``, ``text`` without the
     dropped lines, ``n_lines`` before and ``n_dropped``.  A null or empty text is
     one empty line; rows that repeat a ``doc_id`` are one document when lines
     are counted, and each is returned.
     """
     spark = session(docs)
-    docs = docs.select("doc_id", "text")
-    keys = stored(docs.mapInArrow(_keys(min_chars), "doc_id long, line long")
+    carry = [c for c in docs.columns if c in carry and c not in ("text", "n_lines", "n_dropped")]
+    keys = stored(docs.select("doc_id", "text").mapInArrow(_keys(min_chars), "doc_id long, line long")
                   .withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "line-keys")
     runs = LineRuns(spark, min_docs)
     for i in range(batches):
         runs.add(keys.where(F.col("batch") == i).select("line", "doc_id"))
     gone = (keys.join(runs.repeated(), "line").where(F.col("doc_id") < F.col("keeper"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
-    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(
-        _without(min_chars), "doc_id long, text string, n_lines long, n_dropped long")
+            .groupBy("doc_id").agg(F.collect_set("line").alias("gone_lines")))
+    gone = gone.withColumnRenamed("doc_id", "of_doc")
+    return docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(
+        gone, F.col("doc_id") == F.col("of_doc"), "left").mapInArrow(
+        _without(min_chars, carry), with_columns(docs, carry, "text string, n_lines long, n_dropped long"))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspread.llm.common import table
+from wattspread.llm.licences import find_licences
 from wattspread.llm.line_dedup import dedup_lines
 from wattspread.llm.line_frequency import line_frequency_rules
 from wattspread.llm.minhash import near_duplicates
+from wattspread.llm.multi_index import similar_vectors
+from wattspread.llm.packing import pack
+from wattspread.llm.piece_lattice import decode, encode_nbest
+from wattspread.llm.quality_model import quality_model
+from wattspread.llm.site_templates import extract_main_text
 from wattspread.llm.substring_dedup import remove_repeated_passages
 
 
@@ -33,3 +41,39 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 35 or more words that occur elsewhere, as a digest of the words left."""
     return remove_repeated_passages(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, whatever their labels."""
+    return similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(table(spark, tables_dir, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats around it."""
+    return extract_main_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents state, by their sentences."""
+    return find_licences(table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from overlapping heuristics without labels."""
+    return quality_model(table(spark, tables_dir, "documents"))
+
+
+def nbest_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two best segmentations of every document into vocabulary pieces, and a digest of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_nbest(table(spark, tables_dir, "documents"), path)
+    return decode(encoded, path).select(
+        "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wattspread.llm.common import covered, fingerprints, lists, session, stored, utf8, windows
+from wattspread.llm.common import covered, fingerprints, lists, output, session, stored, utf8, windows, with_columns
 
 WINDOW = 35
 ANCHOR = 8
@@ -79,12 +79,12 @@ def _candidates(window: int, anchor: int):
     return candidates
 
 
-def _without(window: int):
+def _without(window: int, carry: list[str]):
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, copied, starts in zip(utf8(batch.column("text")), batch.column("copied").to_pylist(),
-                                            batch.column("starts"), strict=True):
+            for text, copied, starts in zip(utf8(batch.column("text")), batch.column("is_copy").to_pylist(),
+                                            batch.column("copied_starts"), strict=True):
                 words = text.split()
                 counts.append(len(words))
                 if copied:
@@ -97,24 +97,24 @@ def _without(window: int):
                 else:
                     removed.append(0)
                 texts.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                 pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+            yield output(batch, carry, {"text": pa.array(texts, pa.binary()).cast(pa.string()),
+                                        "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
     return kept
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
+                             carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts anywhere else.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Words are
-    runs without ASCII blanks, compared unchanged; "anywhere else" includes the
-    same document, and all runs are judged on the input.  Returns ``doc_id``,
-    ``text`` (the words left, joined by one space), ``n_words`` before and
+    ``docs`` has ``doc_id`` and ``text``.  Words are runs without ASCII blanks,
+    compared unchanged; "anywhere else" includes the same document, and all
+    runs are judged on the input.  Returns the columns named by ``carry``, ``text`` (the words left, joined by one space), ``n_words`` before and
     ``n_removed``.  A null text has no words.  Rows are documents: a repeated
     row is a copy, and all its long runs go.
     """
     session(docs)
-    docs = docs.select("doc_id", "text")
+    carry = [c for c in docs.columns if c in carry and c not in ("text", "n_words", "n_removed")]
+    full, docs = docs, docs.select("doc_id", "text")
     index = stored(docs.mapInArrow(_index(window, anchor), "doc_id long, n_words long, sequence long, anchors array<long>"),
                    "anchors")
     # Of documents with the same words, one stands for all in the index.
@@ -130,6 +130,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     again = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     starts = found.join(again, "window").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     marks = copied.select("doc_id", F.lit(True).alias("copied")).distinct()
-    spans = starts.join(marks, "doc_id", "full")
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "copied", "starts").mapInArrow(
-        _without(window), "doc_id long, text string, n_words long, n_removed long")
+    spans = starts.join(marks, "doc_id", "full").select(
+        F.col("doc_id").alias("of_doc"), F.col("copied").alias("is_copy"), F.col("starts").alias("copied_starts"))
+    return full.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(
+        spans, F.col("doc_id") == F.col("of_doc"), "left").mapInArrow(
+        _without(window, carry), with_columns(full, carry, "text string, n_words long, n_removed long"))
