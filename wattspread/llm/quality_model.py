@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 # Documents that train the scorer; the labellers' accuracies come from all documents.
 TRAINING_DOCS = 5000
 # The largest share of good documents that a labeller is believed to condemn.
-FALSE_ALARMS = 0.01
+FALSE_ALARMS = 0.002
 
 _BLANK = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
 _UPPER = np.arange(65, 91)
@@ -30,14 +30,16 @@ _LOWER = np.arange(97, 123)
 _SYMBOL = np.frombuffer(b"#*$%&|<>@^~=+{}[]\\_", np.uint8)
 _CALL = np.frombuffer(b"!?", np.uint8)
 # Each labeller: a measure, the value up to which it votes good, and the value from which it votes bad.
+# A text free of one defect may have another, so most labellers never vote good.
+NEVER = -1.0
 LABELLERS = {
-    "symbols per word": (0.05, 0.3),
-    "share of capitals": (0.2, 0.5),
-    "exclamation and question marks per word": (0.05, 0.3),
+    "symbols per word": (NEVER, 0.3),
+    "share of capitals": (NEVER, 0.5),
+    "exclamation and question marks per word": (NEVER, 0.3),
     "distance of the mean word length from six": (3.0, 8.0),
     "missing words (of twenty)": (0.0, 15.0),
-    "share of bytes that are no letters, digits or blanks": (0.1, 0.2),
-    "share of words equal to the one before": (0.05, 0.15),
+    "share of bytes that are no letters, digits or blanks": (NEVER, 0.2),
+    "share of words equal to the one before": (NEVER, 0.15),
 }
 
 
