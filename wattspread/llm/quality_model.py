@@ -20,7 +20,7 @@ from wattspread.llm.common import lists, output, session, stored, utf8, with_col
 
 BUCKETS = 1 << 16
 # Documents that train the scorer; the labellers' accuracies come from all documents.
-TRAINING_DOCS = 5000
+TRAINING_DOCS = 2000
 # The largest share of good documents that a labeller is believed to condemn.
 FALSE_ALARMS = 0.002
 
@@ -110,16 +110,16 @@ class LabelModel:
         return 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -500, 500)))
 
 
-def _trained(rows: list, model: LabelModel, rounds: int = 200, rate: float = 2.0) -> tuple[np.ndarray, float]:
+def _trained(rows: pa.Table, model: LabelModel, rounds: int = 200, rate: float = 2.0) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic scorer on trigram shares and repeated words, by Adam on all training documents at once."""
-    target = model.posterior(np.array([r["votes"] for r in rows], int))
-    bucket = np.concatenate([np.array(r["buckets"], np.int32) for r in rows])
-    share = np.concatenate([np.array(r["shares"], np.float32) for r in rows])
-    row = np.repeat(np.arange(len(rows)), [len(r["buckets"]) for r in rows])
+    target = model.posterior(np.array(rows["votes"].to_pylist(), int))
+    buckets = rows["buckets"].combine_chunks()
+    bucket, share = buckets.flatten().to_numpy(), rows["shares"].combine_chunks().flatten().to_numpy()
+    row = np.repeat(np.arange(len(target), dtype=np.int32), buckets.value_lengths().to_numpy())
     w, m, v, bias = np.zeros(BUCKETS + 2), np.zeros(BUCKETS + 2), np.zeros(BUCKETS + 2), 0.0
     for i in range(1, rounds + 1):
-        score = np.bincount(row, share * w[bucket], len(rows)) + bias
-        error = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - target) / len(rows)
+        score = np.bincount(row, share * w[bucket], len(target)) + bias
+        error = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - target) / len(target)
         slope = np.append(np.bincount(bucket, share * error[row], BUCKETS + 1), error.sum()) + 1e-7 * w
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         w -= rate * (m / (1 - 0.9 ** i)) / (np.sqrt(v / (1 - 0.99 ** i)) + 1e-6)
@@ -145,7 +145,7 @@ def quality_model(docs: DataFrame, min_score: float = 0.5, training_docs: int =
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
     rows = stored(sample.mapInArrow(_features, "votes array<tinyint>, buckets array<int>, shares array<float>"),
-                  "training").toPandas().to_dict("records")
+                  "training").toArrow()
     weights, bias = _trained(rows, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
