@@ -152,3 +152,12 @@ def test_price_lookup_by_join_equals_map(spark):
     vol_map = zone_rolling(build_spine(prices(spark, rows), p)).orderBy("timestamp", "zone").collect()
     vol_join = zone_rolling(build_spine(prices(spark, rows), p, map_max_zones=0)).orderBy("timestamp", "zone").collect()
     assert vol_map == vol_join
+
+
+def test_persistence_does_not_depend_on_block_borders(spark):
+    values = {16: 200.0, 39: 60.0, 40: 300.0}
+    rows = [(quarter(i), z, values.get(i, 0.0) if z == "DE_LU" else 0.0) for i in range(60) for z in ("DE_LU", "FR")]
+    p = pairs(spark, [("DE_LU", "FR")])
+    whole, cut = (_rows(spread_statistics(build_spine(prices(spark, rows), p, **blocks))) for blocks in ({}, {"block_rows": 40}))
+    assert [r["persistent"] for r in whole] == [r["persistent"] for r in cut]
+    assert not cut[40]["persistent"]

@@ -53,9 +53,12 @@ class SignalParams:
 
     @property
     def lookback_rows(self) -> int:
-        """Rows of history any signal window needs before the current row."""
-        return max(self.rolling_window, self.volatility_window, self.spike_window,
-                   self.persistence_rows) - 1
+        """Rows of history any signal window needs before the current row.
+
+        Persistence looks at candidates of earlier rows, which have rolling
+        windows of their own.
+        """
+        return max(self.rolling_window + self.persistence_rows - 1, self.volatility_window, self.spike_window) - 1
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,8 @@ A backfill request [range_start, range_end) is fetched one calendar month at
 a time.  The month is added to the local wall-clock start with the day
 clipped to the month's end, and each chunk starts where the previous one
 ended, so a start on the 31st drifts (31 January, 29 February, 29 March).
-The clipped day of chunk k is therefore the smallest of the first day and the
-lengths of months 1..k, a running minimum over the request's own chunks.
-A local time that does not exist moves forward by the gap; an ambiguous one
-takes its first occurrence.
+A local time that does not exist moves forward by the gap, and later chunks
+keep the moved hour; an ambiguous one takes its first occurrence.
 """
 
 from __future__ import annotations
@@ -29,19 +27,12 @@ def chunk_plan(requests: DataFrame, time_zone: str = BACKFILL_TIME_ZONE) -> Data
     local_start = F.from_utc_timestamp("range_start", tz)
     local_end = F.from_utc_timestamp("range_end", tz)
     months = F.ceil(F.months_between(local_end, local_start)).cast("int") + 1
-    steps = valid.select(
-        "request_id", "zone", "range_start", "range_end",
-        local_start.alias("_local"),
-        F.explode(F.sequence(F.lit(0), months)).alias("_k"),
-    )
-    month = F.add_months(F.trunc(F.to_date("_local"), "month"), F.col("_k"))
+    following = F.aggregate(
+        F.sequence(F.lit(1), months), F.array("range_start"),
+        lambda starts, _: F.array_append(starts, F.to_utc_timestamp(
+            F.from_utc_timestamp(F.element_at(starts, -1), tz) + F.expr("INTERVAL 1 MONTH"), tz)))
+    starts = valid.select("request_id", "zone", "range_end", F.posexplode(following).alias("_k", "chunk_start"))
     per_request = Window.partitionBy("request_id").orderBy("_k")
-    upto = per_request.rowsBetween(Window.unboundedPreceding, 0)
-    day = F.least(F.dayofmonth("_local"), F.min(F.dayofmonth(F.last_day(month))).over(upto))
-    seconds = F.second("_local") + (F.unix_micros("_local") % 1_000_000) / 1_000_000
-    local = F.make_timestamp(F.year(month), F.month(month), day, F.hour("_local"), F.minute("_local"), seconds)
-    start = F.when(F.col("_k") == 0, F.col("range_start")).otherwise(F.to_utc_timestamp(local, tz))
-    starts = steps.withColumn("chunk_start", start)
     ends = starts.withColumn(
         "chunk_end", F.least(F.col("range_end"), F.lead("chunk_start").over(per_request))
     ).withColumn("chunk_end", F.coalesce("chunk_end", "range_end"))

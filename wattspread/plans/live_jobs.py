@@ -13,6 +13,7 @@ from wattspread.operators.signals import signals_table
 from wattspread.operators.spine import build_spine
 from wattspread.operators.zone_stats import zone_stats_table
 from wattspread.plans.load_jobs import ingest, latest_recent_request, normalized_feed
+from wattspread.session import as_utc
 from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_pairs, read_requests, read_zones
 
@@ -63,7 +64,6 @@ def live_refresh(
 ) -> DataFrame:
     """One refresh at ``as_of`` (default: the latest 'recent' request); returns a stage report."""
     feed = normalized_feed(spark, tables_dir)
-    if as_of is None:
-        as_of = latest_recent_request(read_requests(spark, tables_dir))
+    as_of = as_utc(as_of) or latest_recent_request(read_requests(spark, tables_dir))
     store = store or seeded_store(spark, tables_dir)
     return refresh(spark, store, feed, read_zones(spark, tables_dir), read_pairs(spark, tables_dir), as_of)

@@ -16,7 +16,7 @@ from wattspread.config import BACKFILL_TIME_ZONE, LiveParams
 from wattspread.operators.backfill import chunk_plan
 from wattspread.operators.ranges import rows_in_ranges
 from wattspread.operators.trial import conflicts, decide_in_order
-from wattspread.session import bounded_broadcast, prepare
+from wattspread.session import as_utc, bounded_broadcast, prepare, utc_instant
 from wattspread.sources import feed as feedops
 from wattspread.sources.store import TableStore, inserted_per, report, seeded_store
 from wattspread.sources.tables import read_feed, read_prices, read_requests, read_zones
@@ -56,7 +56,7 @@ def merge_feed_into_prices(spark: SparkSession, tables_dir: str, store: TableSto
 
 def latest_recent_request(requests: DataFrame) -> datetime | None:
     """The time of the latest 'recent' request: the default clock of one ingest."""
-    return requests.where(F.col("kind") == "recent").agg(F.max("requested_at")).first()[0]
+    return utc_instant(requests.where(F.col("kind") == "recent").agg(F.unix_micros(F.max("requested_at"))).first()[0])
 
 
 def ingest(
@@ -87,8 +87,7 @@ def ingest_recent(
 ) -> DataFrame:
     """Store the landed prices of the ``hours`` before ``as_of``, each new key once."""
     normalized = normalized_feed(spark, tables_dir)
-    if as_of is None:
-        as_of = latest_recent_request(read_requests(spark, tables_dir))
+    as_of = as_utc(as_of) or latest_recent_request(read_requests(spark, tables_dir))
     store = store or seeded_store(spark, tables_dir)
     inserted, _ = ingest(store, normalized, read_zones(spark, tables_dir), as_of, hours)
     return inserted

@@ -18,7 +18,7 @@ from wattspread.operators.signals import (
     zone_rolling,
 )
 from wattspread.operators.spine import Spine, build_spine
-from wattspread.session import bounded_broadcast, prepare
+from wattspread.session import as_utc, bounded_broadcast, prepare, utc_instant
 from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_pairs, read_prices, scan_prices
 
@@ -149,15 +149,14 @@ def spread_threshold_alerts(spark: SparkSession, tables_dir: str, threshold: flo
 
 def latest_price_time(prices: DataFrame) -> datetime | None:
     """The greatest stored timestamp (one scalar)."""
-    return prices.agg(F.max("timestamp")).first()[0]
+    return utc_instant(prices.agg(F.unix_micros(F.max("timestamp"))).first()[0])
 
 
 def spread_asof(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Per pair: the latest spread at or before ``as_of`` with both prices and direction."""
     prepare(spark)
     prices = read_prices(spark, tables_dir)
-    if as_of is None:
-        as_of = latest_price_time(prices)
+    as_of = as_utc(as_of) or latest_price_time(prices)
     pairs = bounded_broadcast(read_pairs(spark, tables_dir))
     both = paired_prices(prices.where(F.col("timestamp") <= F.lit(as_of)), pairs)
     latest = both.groupBy("spread_pair").agg(
@@ -235,8 +234,7 @@ def recent_prices(
     """Stored prices of the pair zones from ``as_of - hours`` on: one live recompute's input."""
     prepare(spark)
     prices = read_prices(spark, tables_dir)
-    if as_of is None:
-        as_of = latest_price_time(prices)
+    as_of = as_utc(as_of) or latest_price_time(prices)
     zones = bounded_broadcast(pair_zone_names(read_pairs(spark, tables_dir)))
     return recent_prices_of(prices, zones, as_of, hours)
 
@@ -257,7 +255,8 @@ def weekly_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pearson correlation of both zones' prices over the timestamps at which
     both are priced, with the count and mean spread.  Coupled markets sit
-    near 1; a falling correlation marks a border that decouples the zones.
+    near 1; it is NULL in a week in which a price never moves.  A falling
+    correlation marks a border that decouples the zones.
     The week is labelled by its Sunday.
     """
     prepare(spark)
@@ -265,6 +264,7 @@ def weekly_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = paired_prices(read_prices(spark, tables_dir), pairs)
     return both.groupBy("spread_pair", week_ending(F.to_date("timestamp")).alias("week_ending")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.corr("price_a", "price_b").alias("price_correlation"),
+        F.try_divide(F.covar_pop("price_a", "price_b"), F.stddev_pop("price_a") * F.stddev_pop("price_b"))
+        .alias("price_correlation"),
         F.avg("spread_value").alias("avg_spread"),
     )

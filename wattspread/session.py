@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def as_utc(instant: datetime | None) -> datetime | None:
+    """``instant`` with its time zone; one without a zone is meant in UTC."""
+    return instant.replace(tzinfo=timezone.utc) if instant is not None and instant.tzinfo is None else instant
+
+
+def utc_instant(micros: int | None) -> datetime | None:
+    """The instant ``micros`` microseconds after 1970 in UTC.
+
+    Timestamps leave Spark as microseconds rather than as local datetimes,
+    which are ambiguous in the hour that a clock change repeats.
+    """
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 

@@ -73,7 +73,7 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
 
 
 def observe_counts(normalized: DataFrame) -> tuple[DataFrame, Observation]:
-    """Attach counters to ``normalized``: rows read, valid, rejected and the latest valid timestamp.
+    """Attach counters to ``normalized``: rows read, valid, rejected and the latest valid timestamp in microseconds.
 
     The counters are filled by the first action that runs the plan, so
     counting costs no extra pass over the feed; read them with ``.get``
@@ -86,6 +86,6 @@ def observe_counts(normalized: DataFrame) -> tuple[DataFrame, Observation]:
         F.count(F.lit(1)).alias("read"),
         F.count_if(valid).alias("valid"),
         F.count_if(~valid).alias("rejected"),
-        F.max(F.when(valid, F.col("timestamp"))).alias("latest"),
+        F.unix_micros(F.max(F.when(valid, F.col("timestamp")))).alias("latest"),
     )
     return observed, obs
