@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wattspread.llm.common import session
 from wattspread.llm.licence_rules import REPLACES, rules
 
-# Every known sentence has one of these, so other documents need not be split.
-STEMS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|rights reserved|public domain|copy|spdx"
+# Every rule has a sentence with one of these, so other documents need not be split.
+STEMS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|rights reserved|public domain|copy|(released|distributed|available|published) under"
 # Sentences end at these marks before a blank, and at ends of lines.
 ENDS = r"(?<=[.;:!?])[ \t\r\x0B\f]+|\n+"
 
