@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import heapq
 import re
+from bisect import insort
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,10 @@ CACHED = 150_000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class Lattice:
     """The pieces of one model with their ids and scores."""
 
@@ -31,47 +37,73 @@ class Lattice:
         model = SentencePieceProcessor(model_file=path)
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         plain = [i for i in range(len(names)) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i))]
-        self.pieces = {names[i]: (i, model.get_score(i)) for i in plain}
+        self.pieces = {names[i]: (_packed([i]), model.get_score(i)) for i in plain}
         self.bytes = {int(BYTE.fullmatch(names[i])[1], 16): i for i in range(len(names)) if model.is_byte(i)}
         self.unknown = model.unk_id()
-        self.longest = max(map(len, self.pieces))
+        # Every ending of a piece: the piece that it is itself, or an empty tuple.
+        self.tails = {name[i:]: () for name in self.pieces for i in range(len(name))} | self.pieces
+        self.last, self.scores, self.ending = "", [0.0], [()]
         # A character outside the vocabulary costs more than any piece.
         self.penalty = min(s for _, s in self.pieces.values() if s > -1e6) - 10
         self.text = [b""] * len(names)
-        for name, (i, _) in self.pieces.items():
-            self.text[i] = name.replace(SPACE, " ").encode()
+        for i in plain:
+            self.text[i] = names[i].replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
         # Where no piece runs from a word into the next one, or over a line end, words can be solved apart.
         apart = not any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
         self.part = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s:.+)")
 
-    def best(self, text: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
+    def best(self, text: str, count: int) -> list[tuple[float, bytes]]:
         """The ``count`` best segmentations of ``text`` as (score, ids), best first; fewer if there are fewer."""
-        get, longest = self.pieces.get, self.longest
-        best, ending = [0.0], [[]]
-        for end in range(1, len(text) + 1):
-            edges = []
-            for start in range(max(0, end - longest), end):
-                if piece := get(text[start:end]):
-                    edges.append((start, (piece[0],), piece[1]))
+        # What the text has in common with the start of the last one is solved already.
+        same = 0
+        for x, y in zip(text, self.last, strict=False):
+            if x != y:
+                break
+            same += 1
+        self.last, best, ending, get = text, self.scores, self.ending, self.tails.get
+        del best[same + 1:], ending[same + 1:]
+        for end in range(same + 1, len(text) + 1):
+            edges, top = [], -inf
+            for start in range(end - 1, -1, -1):
+                piece = get(text[start:end])
+                if piece:
+                    total = best[start] + piece[1]
+                    edges.append((total, start, piece))
+                    if total > top:
+                        top = total
+                elif piece is None:
+                    break
             if text[end - 1] not in self.pieces:
-                ids = tuple(self.bytes.get(b, self.unknown) for b in text[end - 1].encode())
-                edges.append((end - 1, ids if self.unknown not in ids else (self.unknown,), self.penalty))
+                total = best[end - 1] + self.penalty
+                edges.append((total, end - 1, (self._spelled(text[end - 1]), self.penalty)))
+                top = max(top, total)
             ending.append(edges)
-            best.append(max([best[s] + score for s, _, score in edges]))
+            best.append(top)
+        # The heuristic is exact: every open path can be finished at its estimated score.  So no more paths
+        # than there are results still to find need to stay open.
         found, order = [], 0
-        queue = [(-best[-1], 0, len(text), 0.0, ())]
+        queue = [(-best[-1], 0, len(text), 0.0, b"")]
         while queue and len(found) < count:
-            total, _, end, after, ids = heapq.heappop(queue)
+            cost, _, end, after, ids = queue.pop(0)
             if not end:
-                found.append((-total, ids))
+                found.append((-cost, ids))
                 continue
-            for start, piece, score in ending[end]:
-                order += 1
-                heapq.heappush(queue, (-(best[start] + score + after), order, start, score + after, piece + ids))
+            room = count - len(found)
+            for total, start, piece in ending[end]:
+                cost = -(total + after)
+                if len(queue) < room or cost < queue[-1][0]:
+                    order += 1
+                    insort(queue, (cost, order, start, piece[1] + after, piece[0] + ids))
+                    del queue[room:]
         return found
 
+    def _spelled(self, character: str) -> bytes:
+        """The byte pieces of a character outside the vocabulary, or the unknown piece if the model lacks them."""
+        ids = [self.bytes.get(b, self.unknown) for b in character.encode()]
+        return _packed(ids if self.unknown not in ids else [self.unknown])
+
 
 def _combined(options: list[list[tuple[float, int]]], count: int) -> list[tuple[float, tuple[int, ...]]]:
     """The ``count`` cheapest ways to take one (cost, choice) from each list."""
@@ -87,8 +119,7 @@ def _encoder(path: str, count: int):
 
     def solve(part: str) -> tuple:
         found = held[0].best(part, count)
-        return (np.array(found[0][1], "<u4").tobytes(), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else np.inf,
-                [(s, np.array(i, "<u4").tobytes()) for s, i in found[1:]])
+        return found[0][1], found[0][0], found[0][0] - found[1][0] if len(found) > 1 else inf, found[1:]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
@@ -100,7 +131,7 @@ def _encoder(path: str, count: int):
                 parts = held[0].part.findall(SPACE + text.replace(" ", SPACE)) if text else []
                 if len(known) > CACHED:
                     known.clear()
-                for part in set(parts).difference(known):
+                for part in sorted(set(parts).difference(known)):
                     known[part] = solve(part)
                 solved = list(map(known.__getitem__, parts))
                 ids = [s[0] for s in solved]
