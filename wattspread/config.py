@@ -7,16 +7,6 @@ from dataclasses import dataclass
 # Default bidding zones of the market view, in display order.
 DEFAULT_ZONES: tuple[str, ...] = ("DE_LU", "FR", "NL", "BE", "NO_2")
 
-# Default directed spread pairs (zone_a, zone_b), in tie-break order.
-DEFAULT_PAIRS: tuple[tuple[str, str], ...] = (
-    ("DE_LU", "FR"),
-    ("DE_LU", "NL"),
-    ("DE_LU", "BE"),
-    ("FR", "BE"),
-    ("FR", "NL"),
-    ("NO_2", "DE_LU"),
-)
-
 # Local time zone of the backfill calendar.
 BACKFILL_TIME_ZONE = "Europe/Brussels"
 
