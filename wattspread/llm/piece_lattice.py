@@ -2,7 +2,8 @@
 
 A forward Viterbi pass gives the best score of every prefix.  These scores are
 exact heuristics for a backward A-star search, which therefore finds the best
-segmentations in order.
+segmentations in order.  They also tell how much a word's second choice costs,
+so only words whose other segmentations can be among a text's best are searched.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame
 from wattspread.llm.common import session, utf8
 
 SPACE = "▁"
-CACHED = 150_000
+CACHED = 400_000
+# Words up to this length are scored side by side, so many at a time; longer ones one by one.
+LONG_WORD = 64
+SIDE_BY_SIDE = 20_000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -42,7 +46,6 @@ class Lattice:
         self.unknown = model.unk_id()
         # Every ending of a piece: the piece that it is itself, or an empty tuple.
         self.tails = {name[i:]: () for name in self.pieces for i in range(len(name))} | self.pieces
-        self.last, self.scores, self.ending = "", [0.0], [()]
         # A character outside the vocabulary costs more than any piece.
         self.penalty = min(s for _, s in self.pieces.values() if s > -1e6) - 10
         self.text = [b""] * len(names)
@@ -54,17 +57,74 @@ class Lattice:
         apart = not any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
         self.part = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s:.+)")
 
+        # The pieces as a tree: a state for each beginning of a piece, and a sorted key for each step from state to state.
+        states, steps = {"": 0}, {}
+        for name in self.pieces:
+            for end in range(1, len(name) + 1):
+                if name[:end] not in states:
+                    states[name[:end]] = len(states)
+                    steps[states[name[:end - 1]] << 21 | ord(name[end - 1])] = states[name[:end]]
+        self.steps = np.array([*sorted(steps), np.iinfo(np.int64).max])
+        self.reached = np.array([steps.get(k, 0) for k in self.steps.tolist()])
+        self.worth = np.array([self.pieces[x][1] if x in self.pieces else -inf for x in states])
+        self.ids = np.array([int.from_bytes(self.pieces[x][0], "little") if x in self.pieces else 0 for x in states], "<u4")
+        self.depth = np.array([len(x) for x in states])
+        self.ordinary = re.compile(f"[{re.escape(''.join(x for x in self.pieces if len(x) == 1))}]{{1,{LONG_WORD}}}")
+
+    def solve(self, words: list[str]) -> dict[str, tuple[bytes, float, float]]:
+        """The ids and score of each word's best segmentation, and how much more the second best costs."""
+        words = sorted(words, key=len, reverse=True)
+        apart = [w for w in words if not self.ordinary.fullmatch(w)]
+        solved = {}
+        for word in apart:
+            (score, ids), *others = self.best(word, 2)
+            solved[word] = ids, score, score - others[0][0] if others else inf
+        words = [w for w in words if w not in solved]
+        for i in range(0, len(words), SIDE_BY_SIDE):
+            solved |= self._side_by_side(words[i:i + SIDE_BY_SIDE])
+        return solved
+
+    def _side_by_side(self, words: list[str]) -> dict[str, tuple[bytes, float, float]]:
+        """``solve`` for words of known characters, longest first: a forward pass over all of them, then back."""
+        sizes, column = np.array([len(w) for w in words]), np.arange(len(words))
+        longest = len(words[0])
+        chars = np.ascontiguousarray(np.array(words, f"<U{longest}").view(np.uint32).reshape(-1, longest).T).astype(np.int64)
+        longer = np.searchsorted(-sizes, -np.arange(longest + 1))  # how many words go on after each length
+        best, second = np.full((2, longest + 1, len(words)), -inf)
+        last, best[0] = np.zeros(best.shape, np.int32), 0
+        for start in range(longest):
+            at, end = column[:longer[start]], start
+            state = np.zeros(len(at), np.int64)
+            while len(at):
+                key = state << 21 | chars[end][at]
+                step = np.searchsorted(self.steps, key)
+                there = self.steps[step] == key
+                at, state, end = at[there], self.reached[step[there]], end + 1
+                total, top = best[start][at] + self.worth[state], best[end][at]
+                second[end][at] = np.maximum(second[end][at], np.minimum(total, top))
+                best[end][at] = np.maximum(total, top)
+                more = total > top
+                last[end][at[more]] = state[more]
+                on = np.searchsorted(at, longer[end])
+                at, state = at[:on], state[:on]
+        # A second choice leaves the best path at one of its nodes, so it costs the least difference on that path.
+        gap, first, end, at = np.full(len(words), inf), np.full(len(words), longest), sizes.copy(), column
+        ids = np.zeros((len(words), longest), "<u4")
+        while len(at):
+            state = last[end[at], at]
+            gap[at] = np.minimum(gap[at], best[end[at], at] - second[end[at], at])
+            first[at] -= 1
+            ids[at, first[at]] = self.ids[state]
+            end[at] -= self.depth[state]
+            at = at[end[at] > 0]
+        raw, width = ids.tobytes(), 4 * longest
+        return {word: (raw[i * width + 4 * f:(i + 1) * width], score, g) for i, (word, f, score, g) in enumerate(
+            zip(words, first.tolist(), best[sizes, column].tolist(), gap.tolist(), strict=True))}
+
     def best(self, text: str, count: int) -> list[tuple[float, bytes]]:
         """The ``count`` best segmentations of ``text`` as (score, ids), best first; fewer if there are fewer."""
-        # What the text has in common with the start of the last one is solved already.
-        same = 0
-        for x, y in zip(text, self.last, strict=False):
-            if x != y:
-                break
-            same += 1
-        self.last, best, ending, get = text, self.scores, self.ending, self.tails.get
-        del best[same + 1:], ending[same + 1:]
-        for end in range(same + 1, len(text) + 1):
+        best, ending, get = [0.0], [()], self.tails.get
+        for end in range(1, len(text) + 1):
             edges, top = [], -inf
             for start in range(end - 1, -1, -1):
                 piece = get(text[start:end])
@@ -115,37 +175,36 @@ def _combined(options: list[list[tuple[float, int]]], count: int) -> list[tuple[
 
 def _encoder(path: str, count: int):
     held: list[Lattice] = []
-    known: dict[str, tuple] = {}
+    known: dict[str, tuple[bytes, float, float]] = {}
 
-    def solve(part: str) -> tuple:
-        found = held[0].best(part, count)
-        return found[0][1], found[0][0], found[0][0] - found[1][0] if len(found) > 1 else inf, found[1:]
+    def others(part: str) -> list[tuple[float, bytes]]:
+        """The next best segmentations of ``part``: what each costs more than the best, and its ids."""
+        ids, score, _ = known[part]
+        return [(score - s, x) for s, x in held[0].best(part, count) if x != ids][:count - 1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
             held.append(Lattice(path))
         for batch in batches:
+            texts = [raw.decode("utf-8", "replace") for raw in utf8(batch.column("text"))]
+            split = [held[0].part.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+            if len(known) > CACHED:
+                known.clear()
+            known.update(held[0].solve(list(set().union(*split).difference(known))))
             rows = []
-            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), strict=True):
-                text = raw.decode("utf-8", "replace")
-                parts = held[0].part.findall(SPACE + text.replace(" ", SPACE)) if text else []
-                if len(known) > CACHED:
-                    known.clear()
-                for part in sorted(set(parts).difference(known)):
-                    known[part] = solve(part)
-                solved = list(map(known.__getitem__, parts))
-                ids = [s[0] for s in solved]
-                score = sum([s[1] for s in solved])
+            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split, strict=True):
+                ids, scores, gaps = zip(*map(known.__getitem__, parts), strict=True) if parts else ((), (), ())
+                score, gaps = sum(scores), np.array(gaps)
                 # Only the parts whose second choice costs least can be changed in the best results.
-                gaps = np.array([s[2] for s in solved])
                 near = np.flatnonzero(np.isfinite(gaps))
                 near = near[np.argsort(gaps[near], kind="stable")[:count - 1]].tolist()
-                options = [[(0.0, -1), *((solved[i][1] - s, n) for n, (s, _) in enumerate(solved[i][3]))] for i in near]
+                choices = [others(parts[i]) for i in near]
+                options = [[(0.0, -1), *((cost, n) for n, (cost, _) in enumerate(own))] for own in choices]
                 for rank, (cost, way) in enumerate(_combined(options, count)):
-                    changed = ids.copy() if rank else ids
-                    for i, n in zip(near, way, strict=True):
+                    changed = list(ids) if rank else ids
+                    for i, own, n in zip(near, choices, way, strict=True):
                         if n >= 0:
-                            changed[i] = solved[i][3][n][1]
+                            changed[i] = own[n][1]
                     rows.append((doc_id, rank + 1, score - cost, b"".join(changed)))
             columns = zip(*rows, strict=True) if rows else ([],) * 4
             kinds = (pa.int64(), pa.int32(), pa.float64(), pa.binary())
