@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
+from helpers import prices, quarter
 from wattspread.operators.backfill import chunk_plan
 from wattspread.plans.live_jobs import refresh
 from wattspread.schemas import FETCH_REQUESTS, PRICE_FEED
@@ -66,6 +68,16 @@ def test_first_write_wins_and_rerun_inserts_nothing(spark, scratch):
     assert [r["price_eur_mwh"] for r in store.read("prices").collect()] == [10.0]
 
 
+def test_append_writes_one_file_per_date_and_views_follow(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.register()
+    rows = prices(spark, [(quarter(i), "FR", i) for i in range(3 * 96)]).repartition(8)
+    store.insert_new("prices", rows)
+    assert spark.sql("SELECT count(*) FROM prices").first()[0] == 3 * 96
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        assert len(list(Path(scratch, "prices", f"date={day}").glob("*.parquet"))) == 1
+
+
 def test_store_seed_is_read_not_written(spark, scratch, data_dir):
     seed = str(data_dir / "sf0.001" / "prices.parquet")
     store = TableStore(spark, scratch, {"prices": [seed]})

@@ -14,7 +14,7 @@ from wattspread.operators.signals import (
     spread_statistics,
     zone_rolling,
 )
-from wattspread.operators.spine import build_spine
+from wattspread.operators.spine import build_spine, pair_grid, zone_grid
 
 
 def _rows(df, order="timestamp"):
@@ -141,17 +141,20 @@ def test_params_change_thresholds(spark):
     assert not _rows(spread_statistics(spine, strict))[-1]["arb_candidate"]
 
 
-def test_price_lookup_by_join_equals_map(spark):
-    rows = [(quarter(i), z, None if (i + k) % 9 == 0 else float((i * 29 + k * 5) % 70 - 15))
-            for i in range(120) for k, z in enumerate(("DE_LU", "FR", "NL", "BE"))]
-    p = pairs(spark, [("DE_LU", "FR"), ("FR", "NL"), ("BE", "DE_LU")])
-    by_map = signals_table(build_spine(prices(spark, rows), p)).orderBy("timestamp", "spread_pair").collect()
-    by_join = signals_table(build_spine(prices(spark, rows), p, map_max_zones=0)).orderBy(
-        "timestamp", "spread_pair").collect()
-    assert by_map == by_join
-    vol_map = zone_rolling(build_spine(prices(spark, rows), p)).orderBy("timestamp", "zone").collect()
-    vol_join = zone_rolling(build_spine(prices(spark, rows), p, map_max_zones=0)).orderBy("timestamp", "zone").collect()
-    assert vol_map == vol_join
+def test_grids_hold_each_price_once(spark):
+    known = {(quarter(i), z): None if (i + k) % 9 == 0 else float((i * 29 + k * 5) % 70 - 15)
+             for i in range(40) for k, z in enumerate(("DE_LU", "FR", "NL", "BE")) if (i + k) % 7}
+    times = {t for t, _ in known}
+    named = [("DE_LU", "FR"), ("FR", "NL"), ("BE", "DE_LU")]
+    rows = [(t, z, x) for (t, z), x in known.items()]
+    repeated = [(t, z, None if x is None else x - 1) for t, z, x in rows[:30]]
+    spine = build_spine(prices(spark, rows + repeated), pairs(spark, named))
+    by_pair = pair_grid(spine).select("timestamp", "zone_a", "zone_b", "price_a", "price_b").collect()
+    assert sorted(map(repr, map(tuple, by_pair))) == sorted(
+        repr((t, a, b, known.get((t, a)), known.get((t, b)))) for t in times for a, b in named)
+    by_zone = zone_grid(spine).select("timestamp", "zone", "price").collect()
+    assert sorted(map(repr, map(tuple, by_zone))) == sorted(
+        repr((t, z, known.get((t, z)))) for t in times for z in ("DE_LU", "FR", "NL", "BE"))
 
 
 def test_persistence_does_not_depend_on_block_borders(spark):

@@ -6,11 +6,8 @@ per job as one row per timestamp with the market-wide aggregates, then
 numbered and cut into blocks for the trailing windows (see
 ``functions.rolling``).  Pair and zone rows are formed by crossing the spine
 with the bounded pair or zone list and attaching prices with equi-joins on
-(timestamp, zone), so the work stays linear in rows however many zones there are.
-While the zone list is short (``MAP_MAX_ZONES``), the spine instead carries
-each timestamp's prices as a zone -> price map and grid rows look their prices
-up in it, which saves two shuffles; a map lookup scans its keys, so the joins
-take over beyond that size.
+(timestamp, pair) or (timestamp, zone), so the work stays linear in rows however
+many zones there are.  Of a repeated price key the highest price counts.
 """
 
 from __future__ import annotations
@@ -25,10 +22,6 @@ from wattspread.functions.rolling import number_rows, with_blocks
 from wattspread.session import bounded_broadcast, checkpoint_dir
 
 
-# Largest signal zone list for which grid rows look prices up in a per-timestamp map.
-MAP_MAX_ZONES = 128
-
-
 def signal_zones(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     """Zones named in the pair list (either side) that have at least one price row."""
     named = pairs.select(F.col("zone_a").alias("zone")).union(pairs.select(F.col("zone_b").alias("zone"))).distinct()
@@ -49,18 +42,15 @@ def zone_prices(prices: DataFrame, zones: DataFrame) -> DataFrame:
     return prices.join(zones, "zone", "left_semi")
 
 
-def market_rows(prices: DataFrame, negative_threshold: float = 0.0, with_map: bool = False) -> DataFrame:
+def market_rows(prices: DataFrame, negative_threshold: float = 0.0) -> DataFrame:
     """One row per timestamp of ``prices`` with the market-wide aggregates.
 
     Columns: timestamp, zones_priced, divergence (highest minus lowest
     non-NULL price; 0 with one price, NULL with none) and
-    negative_price_flag (some price below the threshold); with ``with_map``
-    also prices, a zone -> price map.
+    negative_price_flag (some price below the threshold).
     """
     price = F.col("price_eur_mwh")
-    extra = [F.map_from_entries(F.collect_set(F.struct("zone", price))).alias("prices")] if with_map else []
     return prices.groupBy("timestamp").agg(
-        *extra,
         F.count(price).cast("int").alias("zones_priced"),
         (F.max(price) - F.min(price)).alias("divergence"),
         F.coalesce(F.bool_or(price < negative_threshold), F.lit(False)).alias("negative_price_flag"),
@@ -75,7 +65,6 @@ class Spine:
     pairs: DataFrame   # used pairs, broadcast when small
     zones: DataFrame   # signal zones, broadcast when small
     prices: DataFrame  # price rows of the signal zones
-    with_map: bool     # rows carry a zone -> price map
 
 
 def build_spine(
@@ -83,21 +72,18 @@ def build_spine(
     pairs: DataFrame,
     params: SignalParams = SignalParams(),
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    map_max_zones: int = MAP_MAX_ZONES,
 ) -> Spine:
     checkpoint_dir(prices.sparkSession)
     zone_list = signal_zones(prices, pairs).checkpoint()
-    zone_count = zone_list.count()
-    with_map = zone_count <= map_max_zones
-    zones = bounded_broadcast(zone_list, rows=zone_count)
+    zones = bounded_broadcast(zone_list)
     use = bounded_broadcast(used_pairs(pairs, zones))
     signal_prices = zone_prices(prices, zones)
-    market = market_rows(signal_prices, params.negative_price_threshold, with_map)
+    market = market_rows(signal_prices, params.negative_price_threshold)
     numbered = number_rows(market, [], "timestamp")
     # The spine feeds the pair, zone and market branches; materialise it once
     # instead of re-aggregating the prices in each branch.
     rows = with_blocks(numbered, "rn", params.lookback_rows, block_rows).checkpoint()
-    return Spine(rows, use, zones, signal_prices, with_map)
+    return Spine(rows, use, zones, signal_prices)
 
 
 def pair_grid(spine: Spine) -> DataFrame:
@@ -105,27 +91,20 @@ def pair_grid(spine: Spine) -> DataFrame:
 
     The row set is the signals table's own: every spine timestamp times every
     used pair.  The pair list is a bounded configuration table and is
-    broadcast, so the product is formed map-side; prices are attached by
-    equi-joins on (timestamp, spread_pair) against the price rows tagged with
-    their pairs.
+    broadcast, so the product is formed map-side.  Price rows are tagged with
+    the pairs and sides they serve and gathered per (timestamp, pair), which
+    joins the grid once.
     """
-    columns = ["timestamp", "rn", "_blk", "_copy", "negative_price_flag"]
-    if spine.with_map:
-        return spine.rows.join(spine.pairs, how="cross").select(
-            *columns, "pair_order", "zone_a", "zone_b", "spread_pair",
-            F.try_element_at("prices", F.col("zone_a")).alias("price_a"),
-            F.try_element_at("prices", F.col("zone_b")).alias("price_b"),
-        )
-    grid = spine.rows.select(*columns).join(spine.pairs, how="cross")
-    p = spine.prices
-    side_a = p.join(spine.pairs, p["zone"] == spine.pairs["zone_a"]).select(
-        "timestamp", "spread_pair", F.col("price_eur_mwh").alias("price_a")
-    )
-    side_b = p.join(spine.pairs, p["zone"] == spine.pairs["zone_b"]).select(
-        "timestamp", "spread_pair", F.col("price_eur_mwh").alias("price_b")
-    )
-    key = ["timestamp", "spread_pair"]
-    return grid.join(side_a, key, "left").join(side_b, key, "left").select(
+    sides = spine.pairs.select("spread_pair", F.explode(F.array(
+        F.struct(F.col("zone_a").alias("zone"), F.lit("a").alias("side")),
+        F.struct(F.col("zone_b").alias("zone"), F.lit("b").alias("side")),
+    )).alias("s")).select("spread_pair", "s.zone", "s.side").distinct()
+    tagged = spine.prices.join(bounded_broadcast(sides), "zone")
+    both = tagged.groupBy("timestamp", "spread_pair").agg(*(
+        F.max(F.when(F.col("side") == side, F.col("price_eur_mwh"))).alias(f"price_{side}") for side in ("a", "b")
+    ))
+    grid = spine.rows.select("timestamp", "rn", "_blk", "_copy", "negative_price_flag").join(spine.pairs, how="cross")
+    return grid.join(both, ["timestamp", "spread_pair"], "left").select(
         "timestamp", "rn", "_blk", "_copy", "negative_price_flag",
         "pair_order", "zone_a", "zone_b", "spread_pair", "price_a", "price_b",
     )
@@ -133,10 +112,6 @@ def pair_grid(spine: Spine) -> DataFrame:
 
 def zone_grid(spine: Spine) -> DataFrame:
     """One row per spine row (copies included) and signal zone, with its price or NULL."""
-    if spine.with_map:
-        return spine.rows.join(spine.zones, how="cross").select(
-            "timestamp", "rn", "_blk", "_copy", "zone", F.try_element_at("prices", F.col("zone")).alias("price")
-        )
     grid = spine.rows.select("timestamp", "rn", "_blk", "_copy").join(spine.zones, how="cross")
-    prices = spine.prices.select("timestamp", "zone", F.col("price_eur_mwh").alias("price"))
+    prices = spine.prices.groupBy("timestamp", "zone").agg(F.max("price_eur_mwh").alias("price"))
     return grid.join(prices, ["timestamp", "zone"], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from wattspread.session import as_utc
 from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_pairs, read_requests, read_zones
 
+log = logging.getLogger(__name__)
+
 REPORT = StructType([
     StructField("stage", StringType(), False),
     StructField("table", StringType(), False),
@@ -42,19 +45,22 @@ def refresh(
         inserted, _ = ingest(store, feed, zones, as_of, live.ingest_hours)
         rows.append(("ingest", "prices", inserted.count(), "ok"))
     except Exception as exc:  # each stage is independent
+        log.exception("refresh stage ingest failed")
         rows.append(("ingest", "prices", None, f"failed: {type(exc).__name__}"))
     since = as_of - timedelta(hours=live.recompute_hours)
     recent = store.read("prices", since=since)
     try:
         named = pairs.select(F.col("zone_a").alias("zone")).union(pairs.select(F.col("zone_b").alias("zone")))
         spine = build_spine(recent.join(named.distinct(), "zone", "left_semi"), pairs, signal_params)
-        rows.append(("signals", "signals", store.insert_new("signals", signals_table(spine, signal_params)).count(), "ok"))
+        rows.append(("signals", "signals", store.insert_new("signals", signals_table(spine, signal_params), since=since).count(), "ok"))
     except Exception as exc:
+        log.exception("refresh stage signals failed")
         rows.append(("signals", "signals", None, f"failed: {type(exc).__name__}"))
     try:
         stats = zone_stats_table(recent, zone_params)
-        rows.append(("zone_stats", "zone_stats", store.insert_new("zone_stats", stats).count(), "ok"))
+        rows.append(("zone_stats", "zone_stats", store.insert_new("zone_stats", stats, since=since).count(), "ok"))
     except Exception as exc:
+        log.exception("refresh stage zone_stats failed")
         rows.append(("zone_stats", "zone_stats", None, f"failed: {type(exc).__name__}"))
     return spark.createDataFrame(rows, REPORT)
 

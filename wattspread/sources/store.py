@@ -44,6 +44,7 @@ class TableStore:
     root: str
     seeds: Mapping[str, Iterable[str]] = field(default_factory=dict)
     _created: set[str] = field(default_factory=set, init=False, repr=False)
+    _views: set[str] = field(default_factory=set, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -91,12 +92,17 @@ class TableStore:
         return rows.select(*columns).join(existing, keys, "left_anti").checkpoint(eager=True)
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Append rows (already checked by ``pending``) and return how many were written."""
+        """Append rows (already checked by ``pending``) and return how many were written.
+
+        Each date is brought together first, so that it gets one file; Spark
+        splits only dates that are large.
+        """
         n = rows.count()
         if n:
-            rows.withColumn(PARTITION, F.to_date("timestamp")).write.mode("append").partitionBy(PARTITION).parquet(
-                self.path(name)
-            )
+            dated = rows.withColumn(PARTITION, F.to_date("timestamp")).hint("rebalance", PARTITION)
+            dated.write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
+            if name in self._views:
+                self.read(name).createOrReplaceTempView(name)
         return n
 
     def insert_new(
@@ -109,9 +115,10 @@ class TableStore:
 
     def register(self) -> None:
         """Create the stored tables if absent and expose them to ``spark.sql`` as views
-        named prices, signals and zone_stats."""
+        named prices, signals and zone_stats, which also show what this store appends later."""
         for name in STORED_TABLES:
             self.read(name).createOrReplaceTempView(name)
+            self._views.add(name)
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended to ``name`` by jobs (seed rows excluded)."""
