@@ -151,3 +151,31 @@ def test_licences(spark, none):
     missed = {r.s for r in sentences.where(~F.col("s").rlike(STEMS)).collect()}
     # A rule's document is read if any one of its sentences has a stem.
     assert all(set(own) - missed for _, own in rules())
+
+
+def test_every_licence_rule_finds_its_own_text(spark):
+    rows = [(i, " ".join(own)) for i, (_, own) in enumerate(rules())]
+    got = {(r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(i, licence) for i, (licence, _) in enumerate(rules())} <= got
+
+
+def test_licence_notices_of_source_files(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    rows = [(1, gpl), (2, mpl), (3, "// SPDX-License-Identifier: MIT\nint x;"), (4, "# SPDX-License-Identifier: GPL-3.0-only"),
+            (5, "/* SPDX-License-Identifier: GPL-2.0+ */"), (6, "License: see below.\nMIT"), (7, "License: none. License: ISC"),
+            (8, "License:MIT")]
+    got = {(r.doc_id, r.licence, r.first_sentence, r.last_sentence, r.n_sentences)
+           for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, "GPL-3.0-or-later", 0, 3, 4), (2, "MPL-2.0", 0, 1, 2), (3, "MIT", 0, 1, 2), (4, "GPL-3.0", 0, 1, 2),
+                   (5, "GPL-2.0-or-later", 0, 1, 2), (7, "ISC", 2, 3, 2), (8, "MIT", 0, 0, 1)}

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-# Names under which short notices refer to a licence.
+# Names under which short notices refer to a licence, besides its SPDX id on the left.
 NAMES = {
     "MIT": ["MIT License", "MIT licence", "Expat License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache-2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "ISC": ["ISC License"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
+    "GPL-2.0": ["GPL-2.0-only", "GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
+    "GPL-3.0": ["GPL-3.0-only", "GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "LGPL-2.1": ["LGPL-2.1-only", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["LGPL-3.0-only", "GNU Lesser General Public License, version 3", "LGPLv3"],
+    "AGPL-3.0": ["AGPL-3.0-only", "GNU Affero General Public License, version 3", "AGPLv3"],
+    "GPL-2.0-or-later": ["GNU General Public License, version 2 or later", "GPLv2 or later"],
+    "GPL-3.0-or-later": ["GNU General Public License, version 3 or later", "GPLv3 or later"],
+    "LGPL-2.1-or-later": ["GNU Lesser General Public License, version 2.1 or later", "LGPLv2.1 or later"],
+    "LGPL-3.0-or-later": ["GNU Lesser General Public License, version 3 or later", "LGPLv3 or later"],
+    "AGPL-3.0-or-later": ["GNU Affero General Public License, version 3 or later", "AGPLv3 or later"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0"],
+    "Unlicense": ["The Unlicense"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -26,7 +32,8 @@ NAMES = {
 # How a short notice names a licence; with and without "the".
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "Published under {}",
            "This work is licensed under {}", "This software is licensed under {}", "This project is licensed under {}",
-           "This file is licensed under {}", "The code is released under {}", "SPDX-License-Identifier: {}", "License: {}"]
+           "This file is licensed under {}", "The code is released under {}", "SPDX-License-Identifier: {}", "License: {}",
+           "SPDX-License-Identifier:{}", "License:{}"]
 
 _BSD_START = [
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -67,8 +74,8 @@ TEXTS = {
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     ],
     "MPL-2.0": [
+        # The next sentence of the notice ends in an address that is written in several ways.
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "If a copy of the MPL was not distributed with this file, You can obtain one at",
     ],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain.",
@@ -82,6 +89,7 @@ REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 def rules() -> list[tuple[str, list[str]]]:
     """Every rule as (licence, sentences in order)."""
-    short = [(licence, [notice.format(article + name)]) for licence, names in NAMES.items() for name in names
+    short = [(licence, [notice.format(article + name)]) for licence, names in NAMES.items()
+             for name in dict.fromkeys([licence, *names])
              for notice in NOTICES for article in ("", "the ")]
     return [*short, *TEXTS.items()]

@@ -24,6 +24,8 @@ def normalised(sentence: Column) -> Column:
 
 
 def _sentences(text: str | Column) -> Column:
+    # "GPL-2.0+" is short for "GPL-2.0-or-later".
+    text = F.regexp_replace(text, r"(?<=[0-9])\+", " or later")
     return F.filter(F.transform(F.split(text, ENDS), normalised), lambda s: s != "")
 
 
@@ -41,28 +43,34 @@ def find_licences(docs: DataFrame) -> DataFrame:
     spark = session(docs)
     known = spark.createDataFrame([(i, licence, n, len(sentences), s) for i, (licence, sentences) in enumerate(rules())
                                    for n, s in enumerate(sentences)],
-                                  "rule int, licence string, place int, places int, sentence string")
+                                  "rule int, licence string, place int, places int, text string")
+    # A rule's sentence with a colon or the like inside is several sentences in a text, side by side.
+    known = known.withColumn("parts", _sentences("text")).select(
+        "rule", "licence", "place", "places", F.size("parts").alias("parts"), F.posexplode("parts").alias("part", "sentence"))
     # The rules are a fixed list, so the table is small whatever the corpus.
-    known = F.broadcast(known.withColumns({"sentence": normalised(F.col("sentence"))}).distinct())
+    known = F.broadcast(known)
     unwrapped = F.regexp_replace("text", r"(?<!\n)\r?\n(?!\r?\n)", " ")
     likely = docs.select("doc_id", "text").where(F.col("text").rlike(STEMS))
     readings = likely.select("doc_id", F.explode(F.array(
         F.struct(F.lit(0).alias("reading"), _sentences(F.col("text")).alias("s")),
         F.struct(F.lit(1).alias("reading"), _sentences(unwrapped).alias("s")))).alias("r"))
     held = readings.select("doc_id", "r.reading", F.posexplode("r.s").alias("at", "sentence")).join(known, "sentence")
+    whole = held.groupBy("doc_id", "reading", "rule", "licence", "places", "place", "parts", (F.col("at") - F.col("part")).alias("at")).agg(
+        F.size(F.collect_set("part")).alias("found")).where("found = parts")
     # Step through the sentences found, in order, always waiting for the rule's next one.
-    start = F.struct(F.lit(0).alias("next"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
+    start = F.struct(F.lit(0).alias("next"), F.lit(-1).alias("first"), F.lit(-1).alias("last"), F.lit(0).alias("size"))
 
     def step(state: Column, hit: Column) -> Column:
-        take = hit["place"] == state["next"]
-        return F.when(take, F.struct((state["next"] + 1).alias("next"), F.when(state["next"] == 0, hit["at"]).otherwise(
-            state["first"]).alias("first"), hit["at"].alias("last"))).otherwise(state)
+        take = (hit["place"] == state["next"]) & (hit["at"] > state["last"])
+        return F.when(take, F.struct(
+            (state["next"] + 1).alias("next"), F.when(state["next"] == 0, hit["at"]).otherwise(state["first"]).alias("first"),
+            (hit["at"] + hit["parts"] - 1).alias("last"), (state["size"] + hit["parts"]).alias("size"))).otherwise(state)
 
-    matched = held.groupBy("doc_id", "reading", "rule", "licence", "places").agg(
-        F.array_sort(F.collect_list(F.struct("at", "place"))).alias("hits")).select(
+    matched = whole.groupBy("doc_id", "reading", "rule", "licence", "places").agg(
+        F.array_sort(F.collect_list(F.struct("at", "place", "parts"))).alias("hits")).select(
         "doc_id", "reading", "licence", "places", F.aggregate("hits", start, step).alias("m")).where("m.next = places")
     best = matched.groupBy("doc_id", "licence").agg(F.min(F.struct(
-        "reading", (-F.col("places")).alias("size"), F.col("m.first").alias("first"), F.col("m.last").alias("last"))).alias("b"))
+        "reading", (-F.col("m.size")).alias("size"), F.col("m.first").alias("first"), F.col("m.last").alias("last"))).alias("b"))
     replaced = F.create_map(*[F.lit(x) for pair in REPLACES.items() for x in pair])
     covered = best.select("doc_id", replaced[F.col("licence")].alias("licence")).where("licence is not null")
     return best.join(covered, ["doc_id", "licence"], "left_anti").select(
