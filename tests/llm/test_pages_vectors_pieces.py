@@ -28,6 +28,18 @@ def test_site_templates_are_counted_per_host(spark):
     assert got == {i: f"Text number {i}" for i in range(8)} | {20: "Our shop", 21: "", 22: ""}
 
 
+def test_templates_inside_articles(spark):
+    # Invented pages: a notice and an author box without telling class names recur in every article of the host.
+    def page(text):
+        return (f"<body><main><div class=x1><p>Our offers</p></div><article><h1>{text}</h1><p>About <b>Paris</b> and {text}</p>"
+                f"<ul><li>Salt<li>{text}</ul><div><p>Written by our staff</p></div></article></main>")
+    rows = [(i, f"http://a.example/{i}", page(f"item {i}")) for i in range(8)]
+    rows += [(i, f"http://a.example/{i}", page("reposted")) for i in range(20, 30)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    names = {i: f"item {i}" if i < 20 else "reposted" for i, *_ in rows}
+    assert got == {i: f"{x}\nAbout Paris and {x}\nSalt\n{x}" for i, x in names.items()}
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16))

@@ -1,8 +1,8 @@
 """Main text of web pages, with site templates removed.
 
-Every element outside an article is hashed with all it holds.  Spark counts on
-how many pages of a host each hash occurs, and elements that recur on many of
-them are deleted together with what is marked up as furniture.
+Elements are hashed with all they hold, in articles too.  Spark counts on how
+many different pages of a host each hash occurs, and elements that recur on many
+of them are deleted together with what is marked up as furniture.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
                   "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
                   "tfoot th thead tr ul".split())
+# In an article these are parts of a list, table or sentence like any other tag that makes no block: they go only with the whole.
+PARTS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
 # A start tag on the left ends an open element on the right.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "body": ("head",), "option": ("option",)}
@@ -40,11 +42,12 @@ MARKED = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "marked", "main", "children", "parent")
+    __slots__ = ("tag", "marked", "main", "holds_main", "children", "parent")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.children = tag, parent, []
         self.marked = tag in FURNITURE or "=" in attributes and tag not in ("html", "body") and bool(MARKED.search(attributes))
+        self.holds_main = False
         self.main = tag in ("article", "main") or "role" in attributes and bool(re.search(r"role\s*=\s*[\"']?main\b", attributes))
 
 
@@ -73,6 +76,9 @@ def parsed(html: str) -> Element:
             here = node.parent
         new = Element(tag, m[4] or m[7] or "", here)
         here.children.append(new)
+        above = here if new.main and not new.marked else None
+        while above and not above.holds_main:
+            above.holds_main, above = True, above.parent
         if tag not in VOID:
             here = new
     if at < len(html) and not re.match(r"<[a-z/!]", html[at:at + 2], re.I):
@@ -92,28 +98,38 @@ def articles(node: Element) -> list[Element]:
     return found
 
 
-def hashes(root: Element) -> dict[int, int]:
-    """A hash of each element outside articles that holds text, by the element's identity."""
-    out, todo = {}, [(root, False)]
+def hashes(root: Element) -> tuple[int, dict[int, tuple[int, int]]]:
+    """A hash of the page, and by identity the hash of each element that can be a template and of the article or page around it.
+
+    Furniture does not count, so that copies of an article are equal whatever advertisement stands in them.
+    """
+    own: dict[int, int] = {}
+    around: dict[int, int] = {}
+    todo = [(root, root, False)]
     while todo:
-        node, done = todo.pop()
-        if node.main and not node.marked:
-            continue
+        node, unit, done = todo.pop()
         if not done:
-            todo.append((node, True))
-            todo.extend((x, False) for x in node.children if not isinstance(x, str))
+            if node.marked and not node.holds_main:
+                continue
+            if node.main and not node.marked:
+                unit = node
+            todo.append((node, unit, True))
+            todo.extend((x, unit, False) for x in node.children if not isinstance(x, str))
             continue
-        parts = [" ".join(x.split()) if isinstance(x, str) else str(out.get(id(x), "")) for x in node.children]
-        if any(parts) and node.tag not in ("", "html", "body"):
+        parts = [" ".join(x.split()) if isinstance(x, str) else str(own.get(id(x), "")) for x in node.children]
+        if any(parts) or node is root:
             x = xxh3_64_intdigest(f"{node.tag}\0{'\0'.join(parts)}")
-            out[id(node)] = x - (1 << 64) if x >> 63 else x
-    return out
+            own[id(node)] = x - (1 << 64) if x >> 63 else x
+            if node is not unit and not node.holds_main and node.tag not in ("html", "body") and (
+                    unit is root or node.tag in BLOCK and node.tag not in PARTS):
+                around[id(node)] = id(unit)
+    return own[id(root)], {node: (own[node], own[unit]) for node, unit in around.items()}
 
 
 def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's main text, one a line, without the elements whose hashes are ``templates``."""
     root = parsed(html)
-    own = hashes(root) if templates else {}
+    own = {node for node, (x, _) in hashes(root)[1].items() if x in templates} if templates else ()
     blocks, line = [], []
 
     def end() -> None:
@@ -129,7 +145,7 @@ def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
                 end()
             elif isinstance(node, str):
                 line.append(node)
-            elif node is top or not (node.marked or own.get(id(node)) in templates or node.tag == "header" and not top.main):
+            elif node is top or not (node.marked or id(node) in own or node.tag == "header" and not top.main):
                 if node.tag == "br":
                     line.append(" ")
                 if node.tag in BLOCK:
@@ -142,9 +158,12 @@ def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [list(set(hashes(parsed(h.decode("utf-8", "replace"))).values())) for h in utf8(batch.column("html"))]
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
-                                         ["page_id", "host", "subtrees"])
+        found = [hashes(parsed(h.decode("utf-8", "replace"))) for h in utf8(batch.column("html"))]
+        # An element that stands in several articles of a page counts once there.
+        held = [dict(sorted(own.values(), reverse=True)) for _, own in found]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("host"), pa.array([page for page, _ in found], pa.int64()),
+             pa.array([list(x.items()) for x in held], pa.map_(pa.int64(), pa.int64()))], ["page_id", "host", "page", "subtrees"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,18 +179,20 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     An element is part of the site's template if it recurs on ``min_pages`` or
-    more pages of the host and on more than ``min_share`` of them.  What lies in
-    an article is the author's and is never taken for a template.  A null or
-    empty page has an empty text; pages without a host count as one host.
+    more different pages of the host and on more than ``min_share`` of them.
+    Copies of an article count once, so that reposted text stays.  In an article
+    only whole blocks can be templates, not words, list entries or table cells.
+    A null or empty page has an empty text; pages without a host count as one
+    host.
     """
     session(pages)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     found = stored(pages.select("page_id", "host", "html").mapInArrow(
-        _subtrees, "page_id long, host string, subtrees array<long>"), "subtrees")
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    subtrees = found.select("page_id", "host", F.explode("subtrees").alias("subtree"))
-    recurring = stored(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+        _subtrees, "page_id long, host string, page long, subtrees map<long, long>"), "subtrees")
+    sizes = found.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    subtrees = found.select("page_id", "host", F.explode("subtrees").alias("subtree", "article"))
+    recurring = stored(subtrees.groupBy("host", "subtree").agg(F.count_distinct("article").alias("n")).where(F.col("n") >= min_pages)
                        .join(sizes, "host").where(F.col("n") > min_share * F.col("pages")).select("host", "subtree"), "templates")
     own = subtrees.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("templates"))
     return pages.join(own, "page_id", "left").select("page_id", "url", "html", "templates").mapInArrow(
