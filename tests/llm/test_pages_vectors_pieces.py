@@ -20,6 +20,20 @@ def test_article_without_furniture():
     assert main_text("") == "" and main_text("plain <b>text") == "plain text"
 
 
+def test_class_names_do_not_condemn_the_text():
+    # Invented pages whose articles and wrappers have class names that also mark furniture.
+    text = "<h1>Title</h1><p>What the page is about"
+    want = "Title\nWhat the page is about"
+    assert main_text(f"<article class='post has-comments'>{text}</article><footer>{'Long foot ' * 50}</footer>") == want
+    assert main_text(f"<main id=search>{text}</main>") == want
+    assert main_text(f"<div class='layout has-sidebar'>{text}<div class=sidebar>More</div></div>") == want
+    assert main_text(f"<div class='comments-open'>{text}</div><p class=ad>Buy") == want
+    replies = f"<section class='list comments'><article>{'Me too ' * 50}</article></section>"
+    assert main_text(f"<article>{text}{replies}</article>") == want
+    assert main_text(f"<article>{text}</article>{replies}") == want
+    assert main_text(f"<div>{text}</div>{replies}") == want
+
+
 def test_site_templates_are_counted_per_host(spark):
     # Invented pages without article marks: only the recurring element tells template from text.
     rows = [(i, f"http://a.example/{i}", f"<body><div><span>Our shop</span></div><div>Text number {i}</div>") for i in range(8)]

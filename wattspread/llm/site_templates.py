@@ -39,25 +39,52 @@ MARKED = re.compile(
     r"alert|popup|modal|newsletter|subscribe|signup|login|sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|"
     r"discussion|respond|replies|share|sharing|social|related|recommended|footer|masthead|toolbar|pagination|search|"
     r"complementary|contentinfo)(?![a-z])", re.I)
+# A class or id that begins so names readers' comments; "has-comments" only says something of the element.
+COMMENTS = re.compile(r"(?:class|id)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:comments?|discussion|respond|replies)(?![a-z])", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "marked", "main", "holds_main", "children", "parent")
+    __slots__ = ("tag", "marked", "named", "comments", "main", "holds_main", "children", "parent")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.children = tag, parent, []
-        self.marked = tag in FURNITURE or "=" in attributes and tag not in ("html", "body") and bool(MARKED.search(attributes))
+        self.named = tag not in FURNITURE and "=" in attributes and tag not in ("html", "body") and bool(MARKED.search(attributes))
+        self.comments = self.named and bool(COMMENTS.search(attributes))
         self.holds_main = False
         self.main = tag in ("article", "main") or "role" in attributes and bool(re.search(r"role\s*=\s*[\"']?main\b", attributes))
+        self.marked = tag in FURNITURE or self.named and (self.comments or not self.main)
+
+
+def _spare(named: list[Element], chars: int) -> None:
+    """Unmark elements that only their names mark and that hold most of the page's ``chars``.
+
+    Comments may well be longer than what they are about, so they stay marked unless the page's title is among them.
+    """
+    sizes: dict[int, tuple[int, bool]] = {}
+    for top in reversed(named):
+        size, title, todo = 0, False, [top]
+        while todo:
+            node = todo.pop()
+            if isinstance(node, str):
+                size += len(node.strip())
+            elif id(node) in sizes:
+                size, title = size + sizes[id(node)][0], title or sizes[id(node)][1]
+            else:
+                title = title or node.tag == "h1"
+                todo.extend(node.children)
+        sizes[id(top)] = size, title
+        if 2 * size > chars and (title or not top.comments):
+            top.marked = top.comments = False
 
 
 def parsed(html: str) -> Element:
     """The element tree of a page; missing end tags are made up for."""
     root = here = Element("", "", None)
-    at = 0
+    named, mains, at, chars = [], [], 0, 0
     for m in TOKEN.finditer(html):
         if m.start() > at:
             here.children.append(unescape(html[at:m.start()]))
+            chars += len(here.children[-1].strip())
         at = m.end()
         tag = (m[3] or m[6] or "").lower()
         if not tag:
@@ -76,13 +103,20 @@ def parsed(html: str) -> Element:
             here = node.parent
         new = Element(tag, m[4] or m[7] or "", here)
         here.children.append(new)
-        above = here if new.main and not new.marked else None
-        while above and not above.holds_main:
-            above.holds_main, above = True, above.parent
+        if new.named:
+            named.append(new)
+        if new.main:
+            mains.append(new)
         if tag not in VOID:
             here = new
     if at < len(html) and not re.match(r"<[a-z/!]", html[at:at + 2], re.I):
         here.children.append(unescape(html[at:]))
+        chars += len(here.children[-1].strip())
+    _spare(named, chars)
+    for node in mains:
+        above = None if node.marked else node.parent
+        while above and not above.holds_main:
+            above.holds_main, above = True, above.parent
     return root
 
 
@@ -93,7 +127,7 @@ def articles(node: Element) -> list[Element]:
         node = todo.pop()
         if node.main and not node.marked:
             found.append(node)
-        elif not re.fullmatch("aside", node.tag) and not (node.marked and node.main):
+        elif node.tag != "aside" and not node.comments and not (node.marked and node.main):
             todo.extend(x for x in reversed(node.children) if not isinstance(x, str))
     return found
 
