@@ -16,7 +16,7 @@ from wattspread.llm.licence_rules import TEXTS, rules
 from wattspread.llm.licences import STEMS, find_licences
 from wattspread.llm.line_dedup import dedup_lines
 from wattspread.llm.line_frequency import line_frequency_rules, without_recurring_lines
-from wattspread.llm.minhash import near_duplicates
+from wattspread.llm.minhash import _shingles, near_duplicates
 from wattspread.llm.packing import cutting_patterns, pack
 from wattspread.llm.quality_model import quality_model
 from wattspread.llm.substring_dedup import remove_repeated_passages
@@ -84,6 +84,14 @@ def test_near_duplicates(docs, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_similar_sets_with_unlike_sketches_are_near_duplicates(spark):
+    # One text lacks 100 of the other's 500 words, among them 28 of the 64 in its sketch.
+    words = sorted((f"w{i}" for i in range(500)), key=lambda w: _shingles(w.encode(), 1)[0])
+    rows = [(1, " ".join(words)), (2, " ".join(words[28:428]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()
+    assert {r.component_id for r in got} == {1}
+
+
 def test_repeated_passages(docs, texts, none):
     got = {r.doc_id: (r.n_words, r.n_removed, brute.sha(r.text)) for r in remove_repeated_passages(docs).collect()}
     assert got == brute.repeated_passages(texts, 35)
