@@ -93,11 +93,21 @@ def test_similar_sets_with_unlike_sketches_are_near_duplicates(spark):
 
 
 def test_repeated_passages(docs, texts, none):
-    got = {r.doc_id: (r.n_words, r.n_removed, brute.sha(r.text)) for r in remove_repeated_passages(docs).collect()}
+    rows = remove_repeated_passages(docs).collect()
+    got = {r.doc_id: (r.n_words, r.n_removed, brute.sha(" ".join(brute.WORD.findall(r.text)))) for r in rows}
     assert got == brute.repeated_passages(texts, 35)
+    assert all(r.text == (texts[r.doc_id] or "") for r in rows if not r.n_removed)
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_texts_keep_their_lines_around_removed_passages(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = {1: f"Head\n\n  one  two {passage}\nthree\n", 2: f"{passage}\n\nfour\tfive", 3: f"six\n{passage} seven", 4: f" eight {passage}\n",
+             5: " left\n as  it is\n"}
+    rows = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "Head\n\n  one  two\nthree\n", 2: "four\tfive", 3: "six\nseven", 4: " eight\n", 5: texts[5]}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -39,8 +39,9 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 35 or more words that occur elsewhere, as a digest of the words left."""
+    words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]+", " "))
     return remove_repeated_passages(table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

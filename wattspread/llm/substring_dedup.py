@@ -11,6 +11,7 @@ in neither.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from wattspread.llm.common import covered, fingerprints, lists, output, session,
 
 WINDOW = 35
 ANCHOR = 8
+WORD = re.compile(rb"([^ \t-\r]+)")
 
 
 def _anchors(prints: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +81,21 @@ def _candidates(window: int, anchor: int):
     return candidates
 
 
+def _cut(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the words that are ``gone``; of the blanks around a cut, those with more line ends stay."""
+    if gone.all():
+        return b""
+    parts, out, at = WORD.split(text), [], 0  # blanks and words in turn
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    for i, j in zip(edges[::2], edges[1::2], strict=True):
+        out += parts[at:2 * i]
+        before, after = parts[2 * i], parts[2 * j]
+        at = 2 * j
+        if i == 0 or j < len(gone) and before.count(b"\n") >= after.count(b"\n"):
+            parts[at] = before
+    return b"".join(out + parts[at:])
+
+
 def _without(window: int, carry: list[str]):
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,14 +106,14 @@ def _without(window: int, carry: list[str]):
                 counts.append(len(words))
                 if copied:
                     removed.append(len(words))
-                    words = []
+                    text = b""
                 elif starts.is_valid:
                     gone = covered(starts.values.to_numpy().astype(np.int64), window, len(words))
                     removed.append(int(gone.sum()))
-                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+                    text = _cut(text, gone)
                 else:
                     removed.append(0)
-                texts.append(b" ".join(words))
+                texts.append(text)
             yield output(batch, carry, {"text": pa.array(texts, pa.binary()).cast(pa.string()),
                                         "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
     return kept
@@ -108,7 +125,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
 
     ``docs`` has ``doc_id`` and ``text``.  Words are runs without ASCII blanks,
     compared unchanged; "anywhere else" includes the same document, and all
-    runs are judged on the input.  Returns the columns named by ``carry``, ``text`` (the words left, joined by one space), ``n_words`` before and
+    runs are judged on the input.  Returns the columns named by ``carry``,
+    ``text`` (as it was, but for the words removed), ``n_words`` before and
     ``n_removed``.  A null text has no words.  Rows are documents: a repeated
     row is a copy, and all its long runs go.
     """
