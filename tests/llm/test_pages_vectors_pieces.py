@@ -74,6 +74,16 @@ def test_similar_vectors_match_all_pairs(spark):
     assert similar_vectors(table.where("false")).count() == 0
 
 
+def test_vector_search_widens_until_it_reaches_its_recall(spark):
+    # In few dimensions the difference of two vectors often lies along the line between two codewords.
+    x = np.random.default_rng(2).normal(size=(3000, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.95).sum(1) - 1
+    found = np.array([r.n_links for r in similar_vectors(table).orderBy("vec_id").collect()])
+    assert (found <= links).all() and (found[links > 0] / links[links > 0]).mean() >= 0.98
+
+
 def test_nbest_pieces_match_enumeration_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     lattice = Lattice(path)

@@ -2,8 +2,9 @@
 
 Two codebooks, one for each half of the vectors, span a grid of cells.  Each
 vector is stored in the cell of its nearest codewords and searches the cells
-around it in the order of how near they can come, until the target recall is
-reached; cosines are then computed in double precision.
+around it that can come near enough.  How near that is follows from a sample of
+vectors compared with all others, so that the search reaches its target recall;
+cosines are then computed in double precision.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from wattspread.llm.components import components
 SAMPLE = 20_000
 CELL = 128
 BLOCK = 512
-# Share of the largest possible distance between the halves of two similar vectors within which cells are
-# searched.  1.0 provably misses no pair; the difference of two similar vectors is spread over all their
+# Least share of the largest possible squared distance of two similar vectors within which cells are searched.
+# 1.0 provably misses no pair; the difference of two similar vectors is mostly spread over all their
 # components, so cells much nearer than that hold nearly all partners.
 REACH = 0.25
+# The share grows in STEPS until QUERIES sampled vectors would find this part of their partners on average.
+RECALL = 0.99
+QUERIES = 1000
+STEPS = 100
 
 
 def _codebook(x: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
@@ -59,25 +64,55 @@ def _valid(dims: int):
     return valid
 
 
+def _borders(x: np.ndarray, books: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each half of the vectors, their nearest codewords, and the squared distances to the borders of all others."""
+    half, homes, bounds = x.shape[1] // 2, [], []
+    for part, book in zip((x[:, :half], x[:, half:]), books, strict=True):
+        gap = np.linalg.norm(book[:, None] - book[None], axis=2) + 1e-12
+        far = (part ** 2).sum(1)[:, None] - 2 * part @ book.T + (book ** 2).sum(1)
+        home = far.argmin(1)
+        border = (far - far[np.arange(len(far)), home][:, None]) / (2 * gap[home])
+        border[np.arange(len(far)), home] = 0
+        bounds.append(np.maximum(border, 0) ** 2)
+        homes.append(home)
+    return homes, bounds
+
+
+def _steps(books: list[np.ndarray], dims: int, ids: np.ndarray, queries: np.ndarray, least: float):
+    """For sampled vectors, how many partners they find at each step of the search's reach."""
+    first, second = _borders(queries, books)[1]
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = _units(batch.column("vector").to_pylist(), dims)
+            homes = _borders(x, books)[0]
+            query, other = np.nonzero((queries @ x.T >= least) & (ids[:, None] != batch.column("vec_id").to_numpy()))
+            need = first[query, homes[0][other]] + second[query, homes[1][other]]
+            step = np.clip(np.ceil(need / (2 * (1 - least) + 1e-9) * STEPS), 0, STEPS).astype(np.int64)
+            found, n = np.unique(query * (STEPS + 1) + step, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found // (STEPS + 1)), pa.array(found % (STEPS + 1)), pa.array(n.astype(np.int64))],
+                                             ["query", "step", "n"])
+    return steps
+
+
+def _reach(found: DataFrame, recall: float) -> float:
+    """The least reach at which the sampled vectors find the share ``recall`` of their partners on average."""
+    totals = found.groupBy("query").agg(F.sum("n").alias("total"))
+    shares = np.zeros(STEPS + 1)
+    for step, share in found.join(totals, "query").groupBy("step").agg(F.sum(F.col("n") / F.col("total"))).collect():
+        shares[step] = share
+    return int(np.argmax(shares.cumsum() >= recall * shares.sum() - 1e-9)) / STEPS
+
+
 def _cells(books: list[np.ndarray], dims: int, span: float):
     """For each vector its own cell, and all cells to search, as the product of codeword numbers."""
-    half = dims // 2
-    apart = [np.linalg.norm(b[:, None] - b[None], axis=2) + 1e-12 for b in books]
-
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _units(batch.column("vector").to_pylist(), dims)
-            bounds, homes = [], []
-            for part, book, gap in zip((x[:, :half], x[:, half:]), books, apart, strict=True):
-                far = (part ** 2).sum(1)[:, None] - 2 * part @ book.T + (book ** 2).sum(1)
-                home = far.argmin(1)
-                # Squared distance to the border between the own codeword and each other one.
-                border = (far - far[np.arange(len(far)), home][:, None]) / (2 * gap[home])
-                border[np.arange(len(far)), home] = 0
-                bounds.append(np.maximum(border, 0) ** 2)
-                homes.append(home)
+            homes, bounds = _borders(_units(batch.column("vector").to_pylist(), dims), books)
             width = len(books[1])
             search = []
             for first, second in zip(*bounds, strict=True):
@@ -123,7 +158,7 @@ def _verified(dims: int, least: float):
     return verified
 
 
-def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, reach: float = REACH) -> DataFrame:
+def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, reach: float = REACH, recall: float = RECALL) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and group what is connected.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.
@@ -134,7 +169,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, reach: float =
     zeros.  Equal vectors are compared once and counted in full.
 
     The codebooks are fitted on at most ``SAMPLE`` vectors; every vector is
-    stored and searches.  ``reach`` trades recall for work (1.0: exact).
+    stored and searches.  The search starts from ``reach`` (1.0: exact) and is
+    widened until sampled vectors find the share ``recall`` of their partners.
     """
     session(vectors)
     dims = max(2, vectors.select(F.max(F.size("embedding"))).first()[0] or 0)
@@ -146,10 +182,15 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, reach: float =
     alone = F.lit(0).cast("long")
     if not n:
         return rows.select("vec_id", alone.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = _units([bytes(r[0]) for r in distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
-                     .select("vector").toLocalIterator()], dims)
+    drawn = list(distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toLocalIterator())
+    sample = _units([bytes(r.vector) for r in drawn], dims)
     k = max(1, min(round((n / CELL) ** 0.5), len(sample) // 4))
     books = [_codebook(sample[:, :dims // 2], k), _codebook(sample[:, dims // 2:], k)]
+    if reach < 1:
+        ids = np.array([r.vec_id for r in drawn[:QUERIES]])
+        found = stored(distinct.select("vec_id", "vector").mapInArrow(
+            _steps(books, dims, ids, sample[:QUERIES], min_cosine), "query long, step long, n long"), "reach")
+        reach = max(reach, _reach(found, recall))
     span = 2 * (1 - min_cosine) * reach + 1e-9
     placed = stored(distinct.select("vec_id", "vector", "weight").mapInArrow(
         _cells(books, dims, span), "vec_id long, vector binary, weight long, home long, search array<long>"), "cells")
