@@ -9,6 +9,7 @@ import numpy as np
 
 from wattspread.llm.multi_index import similar_vectors
 from wattspread.llm.piece_lattice import SPACE, Lattice, decode, encode_nbest
+from wattspread.llm.queries import nbest_pieces
 from wattspread.llm.site_templates import extract_main_text, main_text
 
 
@@ -102,3 +103,8 @@ def test_nbest_pieces_match_enumeration_and_decode(spark):
     assert all(r.text == (dict(rows)[r.doc_id] or "") for r in got)
     short = [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.doc_id == 5]
     assert short == sorted((s for s, _ in every(f"{SPACE}a{SPACE}b")), reverse=True)[:3]
+
+
+def test_documents_get_five_segmentations(spark, scratch):
+    spark.createDataFrame([(1, "there is a house by the sea")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert sorted(r["rank"] for r in nbest_pieces(spark, scratch).collect()) == [1, 2, 3, 4, 5]

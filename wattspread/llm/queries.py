@@ -72,9 +72,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nbest_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two best segmentations of every document into vocabulary pieces, and a digest of the text they decode to."""
+    """The five best segmentations of every document into vocabulary pieces, and a digest of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_nbest(table(spark, tables_dir, "documents"), path)
+    encoded = encode_nbest(table(spark, tables_dir, "documents"), path, 5)
     return decode(encoded, path).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))
