@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattspread.llm import byte_bpe
 from wattspread.llm.common import table
+from wattspread.llm.filter_audit import filter_interactions
 from wattspread.llm.licences import find_licences
 from wattspread.llm.line_dedup import dedup_lines
 from wattspread.llm.line_frequency import line_frequency_rules
@@ -78,3 +80,16 @@ def nbest_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode(encoded, path).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone, after each other and in every order."""
+    return filter_interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The byte-level BPE ids of every document and the text they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), path), path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
