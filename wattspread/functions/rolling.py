@@ -54,17 +54,38 @@ def number_rows(
     return joined.withColumn(out, F.col("_rn_off") + F.row_number().over(within)).drop("_rn_off")
 
 
-def with_blocks(df: DataFrame, rn: str, lookback: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Assign rows to blocks of ``block_rows`` and copy the last ``lookback`` rows forward.
+def total_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the earlier rows of the same key, by ``order`` and then ``ties``.
+
+    As in ``number_rows``, totals per (key, UTC date) carry the sum over the
+    dates, so no task holds more than one key's date.
+    """
+    dated = df.withColumn("_day", F.to_date(order))
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*keys, "_day").agg(F.sum(value).alias("_total")).select(
+        *keys, "_day", F.coalesce(F.sum("_total").over(earlier_days), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(*keys, "_day").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    return dated.join(days, [*keys, "_day"]).withColumn(
+        out, F.col("_carried") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_day", "_carried")
+
+
+def with_blocks(
+    df: DataFrame, rn: str, lookback: int, block_rows: int = DEFAULT_BLOCK_ROWS, lookahead: int = 0
+) -> DataFrame:
+    """Assign rows to blocks of ``block_rows`` and copy rows near a border into the blocks beside it.
 
     Adds ``_blk`` and ``_copy``.  A row with position ``rn`` belongs to block
-    ``(rn - 1) // block_rows`` and is also copied into every later block whose
-    first row lies within ``lookback`` rows after it.
+    ``(rn - 1) // block_rows``.  It is copied into every later block whose
+    first row lies within ``lookback`` rows after it, and into every earlier
+    block whose last row lies within ``lookahead`` rows before it.
     """
-    first = F.floor((F.col(rn) - 1) / block_rows)
+    home = F.floor((F.col(rn) - 1) / block_rows)
+    first = F.greatest(F.floor((F.col(rn) - 1 - lookahead) / block_rows), F.lit(0).cast("long")) if lookahead else home
     last = F.floor((F.col(rn) - 1 + lookback) / block_rows)
     return (
-        df.withColumn("_blk_home", first)
+        df.withColumn("_blk_home", home)
         .withColumn(BLOCK, F.explode(F.sequence(first, last)))
         .withColumn(COPY, F.col(BLOCK) != F.col("_blk_home"))
         .drop("_blk_home")

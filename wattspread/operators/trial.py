@@ -1,62 +1,63 @@
-"""Plain-append trial loads, decided in request order without pairing requests.
-
-A trial request is stored whole or rejected whole: it is rejected when one
-of its response keys is already stored, or belongs to an earlier request that
-was stored.  Whether a request is stored thus depends on earlier decisions.
-The decision is made in rounds over per-key aggregates: an undecided request
-that shares a key with a stored one is rejected; an undecided request that is
-the lowest undecided id on every one of its keys is stored.  Every round
-decides at least the lowest undecided request of each zone, and only the
-small sets of request ids pass between rounds.
+"""Plain-append trial loads: each request is stored whole or rejected whole, in request order.
+
+A request is rejected when one of its periods is already stored or belongs to
+an earlier request that was stored.  Every request is an interval of its
+zone's numbered periods, so two requests clash when their intervals overlap.
+Requests whose ranges overlap, directly or through others, form a group; each
+group is decided in one ordered pass that remembers the intervals stored so
+far.  Groups are independent and spread over all tasks.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY = ["timestamp", "zone"]
-
-
-def decide_in_order(responses: DataFrame, candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Request ids of ``candidates`` that a sequential plain append would store.
-
-    ``responses`` holds (request_id, timestamp, zone), one row per response
-    key; ``candidates`` holds the request_id of every request with a response
-    and no key already stored.  Returns a DataFrame of stored request_id.
+from wattspread.functions.rolling import total_before
+
+DECIDED = "request_id long, conflicts long, stored boolean"
+
+
+def overlap_groups(ranges: DataFrame, start: str = "range_start", end: str = "range_end") -> DataFrame:
+    """``ranges`` (start < end) with ``group``: equal within a zone for ranges that overlap, directly or through others."""
+    change = F.explode(F.array(F.struct(F.col(start).alias("timestamp"), F.lit(1).alias("change")),
+                               F.struct(F.col(end).alias("timestamp"), F.lit(-1).alias("change")))).alias("c")
+    events = ranges.select("request_id", "zone", change).select("request_id", "zone", "c.*")
+    opened = total_before(events, ["zone"], "timestamp", "change", "open", ties=["change", "request_id"]).where("change = 1")
+    begins = opened.withColumn("begins", (F.col("open") == 0).cast("int"))
+    grouped = total_before(begins, ["zone"], "timestamp", "begins", "before", ties=["request_id"])
+    return ranges.join(grouped.select("request_id", (F.col("before") + F.col("begins")).alias("group")), "request_id")
+
+
+def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Go through the requests of each group in order; ``starts`` and ``ends`` are the intervals stored in it."""
+    group, starts, ends = None, [], []
+    for batch in batches:
+        out = []
+        for request, zone, number, first, following, held in zip(
+                *(batch[c] for c in ("request_id", "zone", "group", "first", "next", "held")), strict=True):
+            if (zone, number) != group:
+                group, starts, ends = (zone, number), [], []
+            overlapping = range(bisect_right(ends, first), bisect_left(starts, following))
+            clashes = held + sum(min(following, ends[i]) - max(first, starts[i]) for i in overlapping)
+            if stored := first < following and not clashes:
+                at = bisect_left(starts, first)
+                starts.insert(at, first)
+                ends.insert(at, following)
+            out.append((request, clashes, stored))
+        yield pd.DataFrame(out, columns=["request_id", "conflicts", "stored"])
+
+
+def decide_in_order(requests: DataFrame) -> DataFrame:
+    """Which requests a plain append in ``request_id`` order would store, and how many periods of each clash.
+
+    ``requests`` has ``request_id``, ``zone``, ``range_start``, ``range_end``,
+    the interval of periods from ``first`` to before ``next``, and ``held``, how
+    many of them are in the price history.
     """
-    keys = responses.select("request_id", *KEY)
-    undecided = candidates.select("request_id").distinct().checkpoint()
-    stored = undecided.limit(0)
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            return stored
-        stored_keys = keys.join(stored, "request_id", "left_semi").select(
-            F.col("request_id").alias("_holder"), *KEY
-        )
-        open_keys = keys.join(undecided, "request_id", "left_semi")
-        blocked = open_keys.join(stored_keys, KEY).select("request_id").distinct()
-        still = undecided.join(blocked, "request_id", "left_anti")
-        live_keys = open_keys.join(still, "request_id", "left_semi")
-        lowest = live_keys.groupBy(*KEY).agg(F.min("request_id").alias("_lowest"))
-        winners = (
-            live_keys.join(lowest, KEY)
-            .groupBy("request_id")
-            .agg(F.bool_and(F.col("_lowest") == F.col("request_id")).alias("_wins"))
-            .where("_wins")
-            .select("request_id")
-        )
-        stored = stored.unionByName(winners).checkpoint()
-        undecided = still.join(winners, "request_id", "left_anti").checkpoint()
-    raise RuntimeError("trial requests left undecided after the round limit")
-
-
-def conflicts(responses: DataFrame, stored_prices_keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per request: response keys already stored or held by a stored request with a smaller id."""
-    keys = responses.select("request_id", *KEY)
-    held = keys.join(stored, "request_id", "left_semi").select(F.col("request_id").alias("_holder"), *KEY)
-    by_request = keys.join(held, KEY).where(F.col("_holder") < F.col("request_id")).select("request_id", *KEY)
-    in_prices = keys.join(stored_prices_keys, KEY, "left_semi")
-    return by_request.unionByName(in_prices).distinct().groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("conflicts")
-    )
+    return overlap_groups(requests).repartition("zone", "group").sortWithinPartitions("zone", "group", "request_id").mapInPandas(
+        _decide, DECIDED)

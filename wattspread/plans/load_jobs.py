@@ -7,20 +7,27 @@ given tables are never modified.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspread.config import BACKFILL_TIME_ZONE, LiveParams
 from wattspread.operators.backfill import chunk_plan
-from wattspread.operators.ranges import rows_in_ranges
-from wattspread.operators.trial import conflicts, decide_in_order
-from wattspread.session import as_utc, bounded_broadcast, prepare, utc_instant
+from wattspread.operators.ranges import row_positions, rows_in_ranges
+from wattspread.operators.trial import decide_in_order
+from wattspread.session import as_utc, bounded_broadcast, checkpoint_dir, new_work_dir, prepare, utc_instant
 from wattspread.sources import feed as feedops
 from wattspread.sources.store import TableStore, inserted_per, report, seeded_store
 from wattspread.sources.tables import read_feed, read_prices, read_requests, read_zones
 
+log_failure = logging.getLogger(__name__).exception
+
+CHUNK_REPORT = ("request_id long, zone string, chunk_no int, chunk_start timestamp, chunk_end timestamp, rows long, "
+                "rows_inserted long, status string")
+
 
 def normalized_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
@@ -120,13 +127,10 @@ def distinct_keys(normalized: DataFrame) -> DataFrame:
 
 def request_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch request: distinct delivery periods the feed holds for it, and a status."""
-    requests = read_requests(spark, tables_dir)
-    keys = distinct_keys(normalized_feed(spark, tables_dir))
-    ranges = requests.select("request_id", "zone", "range_start", "range_end")
-    counts = rows_in_ranges(keys, ranges).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    requests = row_positions(distinct_keys(normalized_feed(spark, tables_dir)), read_requests(spark, tables_dir))
     invalid = F.col("range_end").isNull() | (F.col("range_start") >= F.col("range_end"))
-    rows = F.when(invalid, F.lit(0)).otherwise(F.coalesce("_n", F.lit(0))).cast("long")
-    return requests.join(counts, "request_id", "left").select(
+    rows = F.col("next") - F.col("first")
+    return requests.select(
         "request_id", "zone", "kind", "range_start", "range_end", rows.alias("rows"),
         F.when(invalid, F.lit("invalid")).when(rows > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
     )
@@ -142,30 +146,73 @@ def backfill_chunk_plan(spark: SparkSession, tables_dir: str, time_zone: str = B
     return chunk_plan(backfill_requests(read_requests(spark, tables_dir)), time_zone)
 
 
+def _store_chunks(store: TableStore, rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
+    """Store the new keys of ``rows``; return them and how many each request brought."""
+    inserted = store.insert_new("prices", rows, since=since, until=until)
+    return inserted, rows.join(inserted.select("timestamp", "zone"), ["timestamp", "zone"], "left_semi").groupBy("request_id").agg(
+        F.count("*").alias("rows_inserted")).checkpoint()
+
+
 def backfill(
     store: TableStore, normalized: DataFrame, requests: DataFrame, time_zone: str = BACKFILL_TIME_ZONE
-) -> tuple[DataFrame, DataFrame]:
-    """Store new keys covered by the backfill chunks; return inserted rows and a per-chunk report.
-
-    The report has one row per chunk: rows the feed holds for it and its
-    status ('ok', 'empty', or 'failed' when the chunk's zone is missing).
+) -> tuple[DataFrame | None, DataFrame]:
+    """Store new keys of the backfill requests month by month; return the inserted rows and a report per chunk.
+
+    The feed is parsed once and split by chunk; a period asked for by several
+    requests belongs to the smallest request_id.  The first chunks of all
+    requests are stored together, then the second ones, and so on.  If storing
+    them fails, each is tried alone, so that only the chunks that cannot be
+    stored are reported as 'failed' (with no rows inserted) and later ones still run.
+
+    Every chunk is logged in the store as soon as it is done.  A later call
+    with the same store leaves chunks alone that were stored or empty, and tries
+    the failed ones again.
     """
-    chunks = chunk_plan(backfill_requests(requests), time_zone)
-    firsts = feedops.first_arrivals(feedops.valid_rows(normalized))
-    ranges = chunks.select("request_id", "chunk_no", "zone", "chunk_start", "chunk_end")
-    covered = rows_in_ranges(firsts, ranges, "chunk_start", "chunk_end", how="left_semi")
-    inserted = store.insert_new("prices", covered)
-    per_chunk = rows_in_ranges(firsts.select("timestamp", "zone"), ranges, "chunk_start", "chunk_end").groupBy(
-        "request_id", "chunk_no"
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    chunk_report = chunks.join(per_chunk, ["request_id", "chunk_no"], "left").select(
-        "request_id", "zone", "chunk_no", "chunk_start", "chunk_end",
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.when(F.col("zone").isNull(), F.lit("failed"))
-        .when(F.coalesce("rows", F.lit(0)) > 0, F.lit("ok"))
-        .otherwise(F.lit("empty")).alias("status"),
-    )
-    return inserted, chunk_report
+    spark = store.spark
+    checkpoint_dir(spark)
+    keys = ["request_id", "chunk_no"]
+    planned = chunk_plan(backfill_requests(requests), time_zone)
+    log = store.reports("backfill_chunks", CHUNK_REPORT)
+    chunks = planned.join(log.where("status <> 'failed'"), keys, "left_anti").checkpoint()
+
+    path = new_work_dir(spark, "backfill")
+    firsts = feedops.first_arrivals(feedops.valid_rows(normalized)).checkpoint()
+    owner = F.min(F.struct("request_id", "chunk_no", "price_eur_mwh")).alias("o")
+    rows_in_ranges(firsts, chunks, "chunk_start", "chunk_end").groupBy(
+        "timestamp", "zone").agg(owner).select("timestamp", "zone", "o.*").write.partitionBy("chunk_no").parquet(path)
+    split = spark.read.schema("timestamp timestamp, zone string, request_id long, price_eur_mwh double, chunk_no int").parquet(path)
+    counted = row_positions(firsts, chunks, "chunk_start", "chunk_end").withColumn("rows", F.col("next") - F.col("first")).checkpoint()
+
+    stored = []
+    months = chunks.groupBy("chunk_no").agg(F.unix_micros(F.min("chunk_start")), F.unix_micros(F.max("chunk_end"))).orderBy("chunk_no")
+    for month, since, until in months.collect():
+        ours, own = split.where(F.col("chunk_no") == month), counted.where(F.col("chunk_no") == month)
+        since, until = utc_instant(since), utc_instant(until)
+        try:
+            inserted, per_request = _store_chunks(store, ours, since, until)
+            stored.append(inserted)
+            done = own.join(per_request, "request_id", "left").withColumn("failed", F.lit(False))
+        except Exception:
+            log_failure("backfill month %s failed; its chunks are tried one by one", month)
+            done = None
+            for (request,) in own.select("request_id").orderBy("request_id").toLocalIterator():
+                one = own.where(F.col("request_id") == request)
+                try:
+                    inserted, per_request = _store_chunks(store, ours.where(F.col("request_id") == request), since, until)
+                    stored.append(inserted)
+                    one = one.join(per_request, "request_id", "left").withColumn("failed", F.lit(False))
+                except Exception:
+                    log_failure("backfill chunk %s of request %s failed", month, request)
+                    one = one.withColumns({"rows_inserted": F.lit(0).cast("long"), "failed": F.lit(True)})
+                done = one if done is None else done.unionByName(one)
+        status = F.when(F.col("failed"), "failed").when(F.col("rows") > 0, "ok").otherwise("empty")
+        store.record("backfill_chunks", done.select(
+            "request_id", "zone", "chunk_no", "chunk_start", "chunk_end", "rows",
+            F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"), status.alias("status")))
+    latest = F.max_by(F.struct("zone", "chunk_start", "chunk_end", "rows", "rows_inserted", "status"), "reported_at").alias("c")
+    report_rows = store.reports("backfill_chunks", CHUNK_REPORT).join(planned.select(*keys), keys, "left_semi").groupBy(*keys).agg(latest)
+    return reduce(DataFrame.unionByName, stored) if stored else store.read("prices").limit(0), report_rows.select(
+        "request_id", "c.zone", "chunk_no", "c.chunk_start", "c.chunk_end", "c.rows", "c.rows_inserted", "c.status")
 
 
 def backfill_monthly(
@@ -178,11 +225,14 @@ def backfill_monthly(
     return inserted
 
 
-def trial_responses(normalized: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per valid trial request and timestamp of its zone in range: the first-arriving price."""
-    ranges = requests.where(F.col("kind") == "range").select("request_id", "zone", "range_start", "range_end")
-    firsts = feedops.first_arrivals(feedops.valid_rows(normalized))
-    return rows_in_ranges(firsts, ranges).select("request_id", "timestamp", "zone", "price_eur_mwh")
+def backfill_chunk_report(
+    spark: SparkSession, tables_dir: str, time_zone: str = BACKFILL_TIME_ZONE, store: TableStore | None = None
+) -> DataFrame:
+    """Backfill as ``backfill_monthly`` does and return what became of each chunk: rows, new rows and status."""
+    normalized = normalized_feed(spark, tables_dir)
+    store = store or seeded_store(spark, tables_dir)
+    _, chunks = backfill(store, normalized, read_requests(spark, tables_dir), time_zone)
+    return chunks
 
 
 def trial_load(
@@ -190,33 +240,34 @@ def trial_load(
 ) -> tuple[DataFrame, DataFrame]:
     """Plain-append every trial request in request_id order; return appended rows and a status per request.
 
-    A request is rejected whole when a response key is already in prices or
-    was appended by an earlier request; an empty response stores nothing.
+    A request is rejected whole when a period of its response is already in
+    prices or was appended by an earlier request; an empty response stores
+    nothing.  The status of every request is also logged in the store.
     """
+    checkpoint_dir(store.spark)
     store.create_if_absent("prices")
     trials = requests.where(F.col("kind") == "range")
-    responses = trial_responses(normalized, trials).checkpoint()
-    stored_keys = store.read("prices").select("timestamp", "zone")
-    clashing = responses.join(stored_keys, ["timestamp", "zone"], "left_semi").select("request_id").distinct()
-    candidates = responses.select("request_id").distinct().join(clashing, "request_id", "left_anti")
-    stored = decide_in_order(responses, candidates)
-    appended = responses.join(stored, "request_id", "left_semi").checkpoint()
-    store.append("prices", appended.select("timestamp", "zone", "price_eur_mwh"))
-    rows = responses.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
-    clash = conflicts(responses, stored_keys, stored)
-    invalid = F.col("range_end").isNull() | (F.col("range_start") >= F.col("range_end"))
-    n = F.when(invalid, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("long")
-    c = F.when(invalid, F.lit(0)).otherwise(F.coalesce("conflicts", F.lit(0))).cast("long")
+    firsts = feedops.first_arrivals(feedops.valid_rows(normalized)).checkpoint()
+    held = firsts.join(store.read("prices").select("timestamp", "zone"), ["timestamp", "zone"], "left_semi")
+    placed = row_positions(held, row_positions(firsts, trials), names=("held_first", "held_next")).withColumn(
+        "held", F.col("held_next") - F.col("held_first"))
+    decided = decide_in_order(placed.where(F.col("range_start") < F.col("range_end")))
+    n, clashes = F.col("next") - F.col("first"), F.coalesce("conflicts", F.lit(0))
     status = (
-        F.when(invalid, F.lit("invalid"))
-        .when(n == 0, F.lit("empty"))
-        .when(c > 0, F.lit("rejected"))
-        .otherwise(F.lit("stored"))
-    )
-    report_df = trials.join(rows, "request_id", "left").join(clash, "request_id", "left").select(
-        "request_id", "zone", n.alias("rows"), c.alias("conflicts"), status.alias("status")
+        F.when(F.col("range_end").isNull() | (F.col("range_start") >= F.col("range_end")), "invalid")
+        .when(n == 0, "empty")
+        .when(F.col("stored"), "stored")
+        .otherwise("rejected")
     )
-    return appended, report_df
+    # Decided before anything is appended; the appended rows would count as conflicts afterwards.
+    outcome = placed.join(decided, "request_id", "left").select(
+        "request_id", "zone", "range_start", "range_end", n.alias("rows"), clashes.alias("conflicts"), status.alias("status")).checkpoint()
+    accepted = outcome.where("status = 'stored'").select("request_id", "zone", "range_start", "range_end")
+    appended = rows_in_ranges(firsts, accepted).select("request_id", "timestamp", "zone", "price_eur_mwh").checkpoint()
+    store.append("prices", appended.select("timestamp", "zone", "price_eur_mwh"))
+    outcome = outcome.drop("range_start", "range_end")
+    store.record("trial_loads", outcome)
+    return appended, outcome
 
 
 def trial_range_load(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -120,6 +120,16 @@ class TableStore:
             self.read(name).createOrReplaceTempView(name)
             self._views.add(name)
 
+    def record(self, job: str, rows: DataFrame) -> None:
+        """Add the report of one run of ``job`` to its log in the store, with the time."""
+        rows.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(self.path(f"reports/{job}"))
+
+    def reports(self, job: str, columns: str) -> DataFrame:
+        """Everything that ``record`` added for ``job``: its ``columns`` (name and type each) and ``reported_at``."""
+        schema = StructType.fromDDL(f"{columns}, reported_at timestamp")
+        self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(f"reports/{job}"))
+        return self.spark.read.schema(schema).parquet(self.path(f"reports/{job}"))
+
     def appended(self, name: str) -> DataFrame:
         """Rows appended to ``name`` by jobs (seed rows excluded)."""
         self.create_if_absent(name)
