@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("prices", "price_feed", "fetch_requests", "bidding_zones", "spread_pairs", "border_flows")
+TABLES = ("prices", "price_feed", "fetch_requests", "bidding_zones", "spread_pairs", "border_flows", "intraday_trades",
+          "generation_mix")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

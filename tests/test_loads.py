@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from helpers import prices, quarter
 from wattspread.operators.backfill import chunk_plan
+from wattspread.plans.database_jobs import sql_database_build
 from wattspread.plans.live_jobs import refresh
+from wattspread.plans.load_jobs import backfill
 from wattspread.schemas import FETCH_REQUESTS, PRICE_FEED
 from wattspread.sources import feed as feedops
 from wattspread.sources.store import TableStore
@@ -113,6 +118,32 @@ def test_month_chunks_in_local_time(spark):
         assert all(a["chunk_end"] == b["chunk_start"] for a, b in zip(mine, mine[1:]))
 
 
+def test_a_failing_backfill_chunk_is_reported_and_tried_again(spark, scratch, monkeypatch):
+    hours = [datetime(2024, 1, 1) + timedelta(hours=30 * i) for i in range(80)]
+    feed = feedops.normalize(feed_rows(spark, [(1, i, z, f"{t:%Y-%m-%dT%H:%M:%S}Z", 1.0, LANDED) for i, t in enumerate(hours) for z in ("FR", "NL")]))
+    requests = spark.createDataFrame([(i, z, "backfill", datetime(2024, 1, 1), datetime(2024, 4, 1), LANDED) for i, z in ((1, "FR"), (2, "NL"), (3, "FR"), (4, "XX"))],
+                                     FETCH_REQUESTS)
+    store = TableStore(spark, scratch)
+    append = TableStore.append
+
+    def broken(self, name, rows):
+        if rows.where("zone = 'NL' and month(timestamp) = 2").count():
+            raise OSError("no space")
+        return append(self, name, rows)
+
+    monkeypatch.setattr(TableStore, "append", broken)
+    _, report = backfill(store, feed, requests, "UTC")
+    got = {(r.request_id, r.chunk_no): (r.rows, r.rows_inserted, r.status) for r in report.collect()}
+    months = [sum(t.month == m for t in hours) for m in (1, 2, 3)]
+    assert [got[2, k] for k in (1, 2, 3)] == [(months[0], months[0], "ok"), (months[1], 0, "failed"), (months[2], months[2], "ok")]
+    assert [got[1, k][1] for k in (1, 2, 3)] == months and [got[3, k] for k in (1, 2, 3)] == [(n, 0, "ok") for n in months]
+    assert {got[4, k] for k in (1, 2, 3)} == {(0, 0, "empty")}
+    monkeypatch.undo()
+    inserted, report = backfill(store, feed, requests, "UTC")
+    assert inserted.count() == months[1] and report.where("status = 'failed'").count() == 0
+    assert store.appended("prices").count() == 2 * sum(months)
+
+
 def _land(spark, folder, rows):
     feed_rows(spark, rows).coalesce(1).write.parquet(folder)
 
@@ -133,9 +164,9 @@ def test_stream_replay_and_restart(spark, scratch):
     run_available(restarted, spark, landing)
     stored = {(r["zone"], r["timestamp"].minute): r["price_eur_mwh"] for r in store.appended("prices").collect()}
     assert stored == {("FR", 0): -5.0, ("DE_LU", 0): 20.0, ("FR", 15): -1.0}
-    logged = sorted(r["price_eur_mwh"] for r in restarted.read_log(spark, "negative_prices").collect())
+    logged = sorted(r["price_eur_mwh"] for r in store.appended("negative_prices").collect())
     assert logged == [-5.0, -1.0]
-    assert [b["rejected"] for b in stream.batches] == [1]
+    assert [tuple(r)[3:5] for r in stream.progress().orderBy("epoch").collect()] == [(1, 2), (0, 1)]
 
 
 def test_replayed_batch_stores_nothing_twice(spark, scratch):
@@ -144,8 +175,9 @@ def test_replayed_batch_stores_nothing_twice(spark, scratch):
     batch = feed_rows(spark, [(1, 1, "FR", "2024-01-01T00:00:00Z", -5.0, LANDED)])
     stream.process(batch, 0)
     stream.process(batch, 0)
+    assert [r.prices_stored for r in stream.progress().collect()] == [1]
     assert store.appended("prices").count() == 1
-    assert stream.read_log(spark, "negative_prices").count() == 1
+    assert store.appended("negative_prices").count() == 1
 
 
 def test_live_refresh_reports_each_stage(spark, scratch, data_dir):
@@ -166,3 +198,42 @@ def test_store_tables_are_queryable_in_sql(spark, scratch):
     store.register()
     assert spark.sql("SELECT count(*) AS n FROM signals").first()["n"] == 0
     assert [f.name for f in spark.table("zone_stats").schema.fields][:3] == ["timestamp", "zone", "daily_min"]
+
+
+def test_stream_reports_why_a_stage_failed(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    stream = PriceStream(store=store, checkpoint=f"{scratch}/ckpt", zone_stats=True)
+    monkeypatch.setattr(PriceStream, "_new_zone_stats", lambda *_: 1 / 0)
+    batch = feed_rows(spark, [(1, 1, "FR", "2024-01-01T00:00:00Z", -5.0, LANDED), (1, 2, "FR", "x", 1.0, LANDED), (1, 2, "FR", "x", 1.0, LANDED)])
+    stream.process(batch, 0)
+    monkeypatch.undo()
+    stream.process(feed_rows(spark, [(2, 1, "FR", "2024-01-01T01:00:00Z", 5.0, LANDED)]), 1)
+    failed, later = stream.progress().orderBy("epoch").collect()
+    assert (failed.rejected, failed.prices_stored, failed.zone_stats_stored) == (1, 1, 0)
+    assert failed.error.startswith("zone_stats: ZeroDivisionError") and (later.zone_stats_stored, later.error) == (2, None)
+
+
+def test_database_tables_show_later_inserts_in_other_sessions(spark, scratch):
+    store, other = TableStore(spark, scratch), spark.newSession()
+    store.create_database("prices_test")
+    count = "SELECT count(*) FROM prices_test.prices"
+    assert other.sql(count).first()[0] == 0
+    store.insert_new("prices", prices(spark, [(quarter(i), "FR", i) for i in range(200)]))
+    assert other.sql(count).first()[0] == spark.sql(count).first()[0] == 200
+
+    broken = prices(spark, [(quarter(i), "NL", i) for i in range(200)]).withColumn(
+        "price_eur_mwh", F.when(F.col("timestamp") < quarter(150), 1.0).otherwise(F.raise_error(F.lit("made-up failure")).cast("double")))
+    with pytest.raises(Exception, match="made-up failure"):
+        broken.withColumn("date", F.to_date("timestamp")).write.mode("append").partitionBy("date").parquet(store.path("prices"))
+    assert other.sql(count).first()[0] == store.read("prices").count() == 200
+    TableStore(spark, scratch).create_database("prices_test")
+    store.insert_new("prices", prices(spark, [(quarter(0), "BE", 1)]))
+    assert other.sql(count).first()[0] == 201
+
+
+def test_building_the_database_again_inserts_nothing(spark, scratch, data_dir):
+    tables, store = str(data_dir / "sf0.001"), TableStore(spark, scratch)
+    rows = {r.table_name: r for r in sql_database_build(spark, tables, "twice", store).collect()}
+    again = {r.table_name: r for r in sql_database_build(spark, tables, "twice", store).collect()}
+    assert all(again[t].rows_first == again[t].rows_final == rows[t].rows_final > rows[t].rows_first > 0 for t in rows)
+    assert rows["zone_stats"].rows_final == rows["prices"].rows_final

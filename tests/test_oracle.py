@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from oracle import diff, duck
-from wattspread.plans import flow_jobs, load_jobs, signal_jobs, zone_jobs
+from wattspread.plans import flow_jobs, intraday_jobs, load_jobs, signal_jobs, zone_jobs
 
 PLANS = Path(signal_jobs.__file__).resolve().parent
 
@@ -50,6 +50,9 @@ CASES = [
     (load_jobs.request_load_report, "request_load_report", ["request_id"]),
     (load_jobs.backfill_monthly, "backfill_monthly", ["timestamp", "zone"]),
     (load_jobs.backfill_chunk_plan, "backfill_chunk_plan", ["request_id", "chunk_no"]),
+    (load_jobs.backfill_chunk_report, "backfill_chunk_report", ["request_id", "chunk_no"]),
+    (signal_jobs.signal_backtest, "signal_backtest", ["spread_pair", "persistent"]),
+    (intraday_jobs.stream_intraday_prices, "stream_intraday_prices", ["delivery_start", "zone"]),
 ]
 
 

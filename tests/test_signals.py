@@ -15,6 +15,7 @@ from wattspread.operators.signals import (
     zone_rolling,
 )
 from wattspread.operators.spine import build_spine, pair_grid, zone_grid
+from wattspread.plans.signal_jobs import signal_backtest
 
 
 def _rows(df, order="timestamp"):
@@ -164,3 +165,10 @@ def test_persistence_does_not_depend_on_block_borders(spark):
     whole, cut = (_rows(spread_statistics(build_spine(prices(spark, rows), p, **blocks))) for blocks in ({}, {"block_rows": 40}))
     assert [r["persistent"] for r in whole] == [r["persistent"] for r in cut]
     assert not cut[40]["persistent"]
+
+
+def test_backtest_is_the_same_for_every_block_size(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    whole, cut = (sorted((r.spread_pair, r.persistent, r.candidates, r.settled, r.narrowed, round(r.avg_gain or 0, 6))
+                         for r in signal_backtest(spark, tables, block_rows=n).collect()) for n in (1 << 17, 7))
+    assert whole == cut and whole

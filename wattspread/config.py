@@ -28,6 +28,8 @@ class SignalParams:
     spike_window: int = 24
     spike_multiplier: float = 1.5
     negative_price_threshold: float = 0.0
+    # Rows after the current one that a job looks at; 0 leaves signals on the past alone.
+    lookahead_rows: int = 0
 
     @property
     def rolling_min(self) -> int:
@@ -70,6 +72,15 @@ class ZoneStatsParams:
         return max(self.momentum_lag, self.rank_window - 1, self.peak_window)
 
 
+@dataclass(frozen=True)
+class ForecastParams:
+    """What the price change forecast looks at: rows ahead, rows of the recent mean, and the share of time it learns from."""
+
+    ahead_rows: int = 16
+    mean_rows: int = 96
+    training_share: float = 0.8
+
+
 @dataclass(frozen=True)
 class LiveParams:
     """Look-back periods of one live refresh."""

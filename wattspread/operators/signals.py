@@ -25,13 +25,17 @@ def spread_statistics(spine: Spine, params: SignalParams = SignalParams()) -> Da
 
     Columns: timestamp, rn, pair_order, zone_a, zone_b, spread_pair,
     price_a, price_b, spread_value, roll_mean, roll_std, z_score, abs_flag,
-    z_flag, arb_candidate, persistent, trade_direction.
+    z_flag, arb_candidate, persistent, trade_direction.  With
+    ``params.lookahead_rows`` also later_spread, the pair's spread that many
+    spine rows later.
     """
     grid = pair_grid(spine).withColumn("spread_value", F.col("price_a") - F.col("price_b"))
     w = trailing(PAIR_KEY, "rn", params.rolling_window)
     x = F.col("spread_value")
+    later = [F.lead(x, params.lookahead_rows).over(series_window(PAIR_KEY, "rn")).alias("later_spread")] if params.lookahead_rows else []
     stats = grid.select(
         "*",
+        *later,
         gated(F.avg, x, params.rolling_min, w).alias("roll_mean"),
         gated(F.stddev_samp, x, params.rolling_min, w).alias("roll_std"),
     ).withColumn("z_score", zscore(x, F.col("roll_mean"), F.col("roll_std")))

@@ -82,7 +82,7 @@ def build_spine(
     numbered = number_rows(market, [], "timestamp")
     # The spine feeds the pair, zone and market branches; materialise it once
     # instead of re-aggregating the prices in each branch.
-    rows = with_blocks(numbered, "rn", params.lookback_rows, block_rows).checkpoint()
+    rows = with_blocks(numbered, "rn", params.lookback_rows, block_rows, params.lookahead_rows).checkpoint()
     return Spine(rows, use, zones, signal_prices)
 
 

@@ -25,6 +25,7 @@ REPORT = StructType([
     StructField("table", StringType(), False),
     StructField("rows_inserted", LongType(), True),
     StructField("status", StringType(), False),
+    StructField("error", StringType(), True),
 ])
 
 
@@ -39,29 +40,29 @@ def refresh(
     signal_params: SignalParams = SignalParams(),
     zone_params: ZoneStatsParams = ZoneStatsParams(),
 ) -> DataFrame:
-    """Run the three stages; a failing stage is reported and the others still run."""
-    rows: list[tuple[str, str, int | None, str]] = []
-    try:
-        inserted, _ = ingest(store, feed, zones, as_of, live.ingest_hours)
-        rows.append(("ingest", "prices", inserted.count(), "ok"))
-    except Exception as exc:  # each stage is independent
-        log.exception("refresh stage ingest failed")
-        rows.append(("ingest", "prices", None, f"failed: {type(exc).__name__}"))
+    """Run the three stages; a failing stage is reported with its reason and the others still run."""
     since = as_of - timedelta(hours=live.recompute_hours)
-    recent = store.read("prices", since=since)
-    try:
+
+    def recent() -> DataFrame:
+        return store.read("prices", since=since)
+
+    def new_signals() -> DataFrame:
         named = pairs.select(F.col("zone_a").alias("zone")).union(pairs.select(F.col("zone_b").alias("zone")))
-        spine = build_spine(recent.join(named.distinct(), "zone", "left_semi"), pairs, signal_params)
-        rows.append(("signals", "signals", store.insert_new("signals", signals_table(spine, signal_params), since=since).count(), "ok"))
-    except Exception as exc:
-        log.exception("refresh stage signals failed")
-        rows.append(("signals", "signals", None, f"failed: {type(exc).__name__}"))
-    try:
-        stats = zone_stats_table(recent, zone_params)
-        rows.append(("zone_stats", "zone_stats", store.insert_new("zone_stats", stats, since=since).count(), "ok"))
-    except Exception as exc:
-        log.exception("refresh stage zone_stats failed")
-        rows.append(("zone_stats", "zone_stats", None, f"failed: {type(exc).__name__}"))
+        spine = build_spine(recent().join(named.distinct(), "zone", "left_semi"), pairs, signal_params)
+        return store.insert_new("signals", signals_table(spine, signal_params), since=since)
+
+    stages = {
+        ("ingest", "prices"): lambda: ingest(store, feed, zones, as_of, live.ingest_hours)[0],
+        ("signals", "signals"): new_signals,
+        ("zone_stats", "zone_stats"): lambda: store.insert_new("zone_stats", zone_stats_table(recent(), zone_params), since=since),
+    }
+    rows: list[tuple[str, str, int, str, str | None]] = []
+    for names, stage in stages.items():
+        try:
+            rows.append((*names, stage().count(), "ok", None))
+        except Exception as reason:  # each stage is independent
+            log.exception("refresh stage %s failed", names[0])
+            rows.append((*names, 0, "failed", f"{type(reason).__name__}: {reason}"[:1000]))
     return spark.createDataFrame(rows, REPORT)
 
 
@@ -73,3 +74,10 @@ def live_refresh(
     as_of = as_utc(as_of) or latest_recent_request(read_requests(spark, tables_dir))
     store = store or seeded_store(spark, tables_dir)
     return refresh(spark, store, feed, read_zones(spark, tables_dir), read_pairs(spark, tables_dir), as_of)
+
+
+def live_refresh_report(
+    spark: SparkSession, tables_dir: str, as_of: datetime | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """One refresh at ``as_of``: per stage the rows inserted, the status and the reason of a failure."""
+    return live_refresh(spark, tables_dir, as_of, store).drop("table")

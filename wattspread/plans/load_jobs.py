@@ -49,8 +49,8 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_feed(store: TableStore, normalized: DataFrame) -> tuple[DataFrame, dict[str, object]]:
     """Insert the first arrival of every feed key not stored yet; return rows and counts."""
-    observed, counts = feedops.observe_counts(normalized)
-    inserted = store.insert_new("prices", feedops.first_arrivals(feedops.valid_rows(observed)))
+    firsts, counts = feedops.observed_arrivals(normalized)
+    inserted = store.insert_new("prices", firsts)
     return inserted, report("merge_feed_into_prices", dropped=counts.get["rejected"], inserted=inserted.count())
 
 
@@ -75,11 +75,10 @@ def ingest(
 ) -> tuple[DataFrame, dict[str, object]]:
     """Store the first arrivals of listed zones in [as_of - hours, as_of) that are new."""
     since = as_of - timedelta(hours=hours)
-    observed, counts = feedops.observe_counts(normalized)
-    valid = feedops.valid_rows(observed)
-    window = valid.where((F.col("timestamp") >= F.lit(since)) & (F.col("timestamp") < F.lit(as_of)))
+    in_window = (F.col("timestamp") >= F.lit(since)) & (F.col("timestamp") < F.lit(as_of))
+    window, counts = feedops.observed_arrivals(normalized.where(F.col("reason").isNotNull() | in_window))
     listed = window.join(bounded_broadcast(zones.select("zone").distinct()), "zone", "left_semi")
-    inserted = store.insert_new("prices", feedops.first_arrivals(listed), since=since, until=as_of)
+    inserted = store.insert_new("prices", listed, since=since, until=as_of)
     return inserted, report(
         "ingest_recent", as_of=as_of, rejected=counts.get["rejected"], inserted=inserted_per(inserted, "zone")
     )

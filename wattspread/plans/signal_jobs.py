@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattspread.config import DEFAULT_ZONES, SignalParams
+from wattspread.config import DEFAULT_BLOCK_ROWS, DEFAULT_ZONES, SignalParams
 from wattspread.functions.expressions import trade_direction, week_ending
 from wattspread.operators.episodes import runs
 from wattspread.operators.signals import (
@@ -87,6 +87,27 @@ def latest_alert(spark: SparkSession, tables_dir: str, params: SignalParams = Si
     )
 
 
+def signal_backtest(
+    spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams(lookahead_rows=16), block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Would the suggested trades have paid?  Per pair and persistence of the signal, what the spread did afterwards.
+
+    A trade sells the dear zone and buys the cheap one, and is closed
+    ``lookahead_rows`` spine rows later (four hours at a 15-minute cadence).
+    ``settled`` candidates have a spread then; ``narrowed`` ones a smaller one;
+    ``avg_gain`` is the mean fall of the spread in EUR/MWh.
+    """
+    prepare(spark)
+    spine = build_spine(read_prices(spark, tables_dir), read_pairs(spark, tables_dir), params, block_rows)
+    spread, later = F.col("spread_value"), F.col("later_spread")
+    return spread_statistics(spine, params).where("arb_candidate").groupBy("spread_pair", "persistent").agg(
+        F.count("*").alias("candidates"),
+        F.count(later).alias("settled"),
+        F.count_if(F.abs(later) < F.abs(spread)).alias("narrowed"),
+        F.avg(F.when(spread > 0, spread - later).otherwise(later - spread)).alias("avg_gain"),
+    )
+
+
 def daily_signal_summary(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
     """Per UTC date and used pair: spread levels, largest |z|, candidate counts."""
     rows = spread_statistics(load_spine(spark, tables_dir, params), params)
@@ -244,10 +265,13 @@ def batch_signals(
 ) -> DataFrame:
     """Compute the signals table from the stored prices and store rows whose key is new.
 
-    Creates the signals table if absent and returns the inserted rows.
+    Creates the signals table if absent and returns the inserted rows.  How
+    many each pair got is logged in the store.
     """
     store = store or seeded_store(spark, tables_dir)
-    return store.insert_new("signals", signals_table(load_spine(spark, tables_dir, params), params))
+    inserted = store.insert_new("signals", signals_table(load_spine(spark, tables_dir, params), params))
+    store.record("batch_signals", inserted.groupBy("spread_pair").agg(F.count("*").alias("rows_inserted")))
+    return inserted
 
 
 def weekly_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattspread.config import ZoneStatsParams
+from wattspread.config import ForecastParams, ZoneStatsParams
 from wattspread.operators.episodes import runs
+from wattspread.operators.forecast import change_forecast
 from wattspread.operators.zone_stats import daily_ranges, row_statistics, weekly_stats, zone_stats_table
 from wattspread.session import bounded_broadcast, prepare
 from wattspread.sources.store import TableStore, seeded_store
 from wattspread.sources.tables import read_prices, read_zones
 
 
-
 def _price() -> Column:
     return F.col("price_eur_mwh")
 
@@ -127,8 +127,21 @@ def batch_zone_stats(
     """Compute zone statistics for every stored price row and store rows whose key is new.
 
     Creates the zone_stats table if absent and returns the inserted rows.
-    Zones are those with price rows; a zone without rows has nothing to
-    compute and is absent from the result.
+    What each listed zone got is logged in the store; a listed zone without
+    price rows has nothing to compute and is logged as skipped.
     """
     store = store or seeded_store(spark, tables_dir)
-    return store.insert_new("zone_stats", zone_stats_table(_prices(spark, tables_dir), params))
+    prices = _prices(spark, tables_dir)
+    inserted = store.insert_new("zone_stats", zone_stats_table(prices, params))
+    counts = inserted.groupBy("zone").agg(F.count("*").alias("rows_inserted"))
+    priced = prices.select("zone").distinct().withColumn("status", F.lit("ok"))
+    store.record("batch_zone_stats", read_zones(spark, tables_dir).select("zone").distinct().join(priced, "zone", "left").join(
+        counts, "zone", "left").select("zone", F.coalesce("rows_inserted", F.lit(0).cast("long")).alias("rows_inserted"),
+                                       F.coalesce("status", F.lit("skipped")).alias("status")))
+    return inserted
+
+
+def price_change_forecast(spark: SparkSession, tables_dir: str, params: ForecastParams = ForecastParams()) -> DataFrame:
+    """Each zone's price change over its next sixteen rows as predicted from the past, next to what happened."""
+    prepare(spark)
+    return change_forecast(read_prices(spark, tables_dir), params)

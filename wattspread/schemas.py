@@ -67,6 +67,34 @@ BORDER_FLOWS = _struct(
     ("capacity_mw", DoubleType(), True),
 )
 
+INTRADAY_TRADES = _struct(
+    ("trade_id", LongType(), True),
+    ("zone", StringType(), True),
+    ("delivery_start", TimestampType(), True),
+    ("price_eur_mwh", DoubleType(), True),
+    ("volume_mwh", DoubleType(), True),
+    ("traded_at", TimestampType(), True),
+)
+
+# Trades that count, once each, as the intraday stream stores them; timestamp is the start of delivery.
+STORED_TRADES = _struct(
+    ("timestamp", TimestampType(), False),
+    ("zone", StringType(), False),
+    ("trade_id", LongType(), False),
+    ("price_eur_mwh", DoubleType(), True),
+    ("volume_mwh", DoubleType(), True),
+    ("traded_at", TimestampType(), True),
+)
+
+INTRADAY_PRICES = _struct(
+    ("timestamp", TimestampType(), False),
+    ("zone", StringType(), False),
+    ("trades", LongType(), True),
+    ("volume_mwh", DoubleType(), True),
+    ("vwap", DoubleType(), True),
+    ("last_price", DoubleType(), True),
+)
+
 SIGNALS = _struct(
     ("timestamp", TimestampType(), False),
     ("spread_pair", StringType(), False),
@@ -96,6 +124,13 @@ ZONE_STATS = _struct(
     )],
 )
 
+SPREAD_ALERTS = _struct(
+    ("timestamp", TimestampType(), False),
+    ("spread_pair", StringType(), False),
+    ("spread_value", DoubleType(), True),
+    ("trade_direction", StringType(), True),
+)
+
 # Input tables by name, as laid out in a table folder.
 INPUT_TABLES: dict[str, StructType] = {
     "prices": PRICES,
@@ -104,6 +139,7 @@ INPUT_TABLES: dict[str, StructType] = {
     "bidding_zones": BIDDING_ZONES,
     "spread_pairs": SPREAD_PAIRS,
     "border_flows": BORDER_FLOWS,
+    "intraday_trades": INTRADAY_TRADES,
 }
 
 # Key columns of the stored tables.
@@ -111,10 +147,18 @@ KEYS: dict[str, tuple[str, ...]] = {
     "prices": ("timestamp", "zone"),
     "signals": ("timestamp", "spread_pair"),
     "zone_stats": ("timestamp", "zone"),
+    "intraday_trades": ("timestamp", "zone", "trade_id"),
+    "intraday_prices": ("timestamp", "zone"),
+    "negative_prices": ("timestamp", "zone"),
+    "spread_alerts": ("timestamp", "spread_pair"),
 }
 
 STORED_TABLES: dict[str, StructType] = {
     "prices": PRICES,
     "signals": SIGNALS,
     "zone_stats": ZONE_STATS,
+    "intraday_trades": STORED_TRADES,
+    "intraday_prices": INTRADAY_PRICES,
+    "negative_prices": PRICES,
+    "spread_alerts": SPREAD_ALERTS,
 }

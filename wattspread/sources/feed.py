@@ -72,20 +72,18 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     )
 
 
-def observe_counts(normalized: DataFrame) -> tuple[DataFrame, Observation]:
-    """Attach counters to ``normalized``: rows read, valid, rejected and the latest valid timestamp in microseconds.
+def observed_arrivals(normalized: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows of ``first_arrivals`` and counters of the same pass over the feed.
 
-    The counters are filled by the first action that runs the plan, so
-    counting costs no extra pass over the feed; read them with ``.get``
-    after that action.
+    The counters are filled by the first action that runs the plan; read them
+    with ``.get`` after that action: ``rejected`` rows, where copies of a row
+    count once, and the ``latest`` valid timestamp in microseconds.
     """
-    obs = Observation("feed_counts")
     valid = F.col("reason").isNull()
-    observed = normalized.observe(
-        obs,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("rejected"),
-        F.unix_micros(F.max(F.when(valid, F.col("timestamp")))).alias("latest"),
-    )
-    return observed, obs
+    first = F.min(F.struct(*[F.col(c) for c in ARRIVAL], F.col("price_eur_mwh").alias("price"))).alias("_first")
+    grouped = normalized.groupBy(
+        *(F.when(valid, F.col(c)).alias(c) for c in ("timestamp", "zone")),
+        *(F.when(~valid, F.col(c)).alias(f"_{c}") for c in ("batch_id", "line_no")), valid.alias("_valid")).agg(first)
+    obs = Observation("feed_counts")
+    observed = grouped.observe(obs, F.count_if(~F.col("_valid")).alias("rejected"), F.unix_micros(F.max("timestamp")).alias("latest"))
+    return observed.where("_valid").select("timestamp", "zone", F.col("_first.price").alias("price_eur_mwh")), obs

@@ -30,6 +30,7 @@ from wattspread.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 PARTITION = "date"
+DATABASE_TABLES = ("prices", "signals", "zone_stats")
 
 
 def _with_partition(schema: StructType) -> StructType:
@@ -116,10 +117,27 @@ class TableStore:
     def register(self) -> None:
         """Create the stored tables if absent and expose them to ``spark.sql`` as views
         named prices, signals and zone_stats, which also show what this store appends later."""
-        for name in STORED_TABLES:
+        for name in DATABASE_TABLES:
             self.read(name).createOrReplaceTempView(name)
             self._views.add(name)
 
+    def create_database(self, database: str) -> None:
+        """Create ``database`` with prices, signals and zone_stats if absent, over this store's files.
+
+        Every session that shares the catalog can query them by name.  Each
+        query lists the files anew, so it shows all that was inserted before.
+        The files of an insert appear together when all are written; one that
+        fails leaves nothing.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in DATABASE_TABLES:
+            if not self.spark.catalog.tableExists(f"`{database}`.{name}"):
+                schema = STORED_TABLES[name]
+                # A file without rows tells the columns while the table is empty.
+                self.spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{PARTITION}=1970-01-01")
+                self.spark.sql(f"CREATE VIEW `{database}`.{name} AS SELECT {', '.join(f'`{c}`' for c in schema.fieldNames())} "
+                               f"FROM parquet.`{self.path(name)}`")
+
     def record(self, job: str, rows: DataFrame) -> None:
         """Add the report of one run of ``job`` to its log in the store, with the time."""
         rows.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(self.path(f"reports/{job}"))
