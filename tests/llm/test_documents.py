@@ -45,7 +45,7 @@ def made_up_texts() -> dict[int, str | None]:
             copy[pick.randrange(200)] = f"new{i}"
         docs[i] = " ".join(copy)
     return docs | {80: None, 81: "", 82: " \n\t ", 83: docs[60], 84: "one", 85: "One", 86: "a b c " * 40, 87: "é ß 漢字 " * 30,
-                   90: "long " * 5000}
+                   90: "long " * 5000, 91: "x<|EndOfText|>y <|endoftext|> It's Ǆ ﬁ", 92: "가 e\u0301a A\u00a0B it's2ß"}
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +157,20 @@ def test_quality_model_finds_junk_it_has_no_labels_for(spark, none):
     assert quality_model(none).count() == 0
 
 
+def test_quality_model_judges_scripts_without_blanks(spark):
+    # Made-up strings of common words; every tenth one is junk of the same words.
+    pick = random.Random(4)
+    scripts = {"en": ["the ", "river ", "runs ", "past ", "old ", "stone ", "houses ", "and ", "people "], "zh": ["我们", "今天", "在", "城市", "看见", "河流", "，", "。"],
+               "ja": ["私は", "今日", "町で", "川を", "見ました", "。", "そして"], "th": ["วันนี้", "เรา", "เห็น", "แม่น้ำ", "ใน", "เมือง "]}
+    rows = []
+    for i in range(1200):
+        own = scripts["en" if i < 900 else list(scripts)[1 + i % 3]]
+        words = [w for _ in range(12) for w in pick.sample(own[:-1], len(own) - 1) + own[-1:]]
+        rows.append((i, "".join(w + " #|$ " if i % 10 == 0 else w for w in words), "s", "x", "y"))
+    got = {r.doc_id: r.kept for r in quality_model(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(kept == (i % 10 > 0) for i, kept in got.items())
+
+
 def test_licences(spark, none):
     wrapped = " ".join(TEXTS["BSD-3-Clause"]).replace(" the ", "\nthe ")
     rows = [(1, "Text |\nReleased under the MIT License.\nMore."), (2, wrapped), (3, " ".join(reversed(TEXTS["MIT"]))),

@@ -55,6 +55,15 @@ def test_templates_inside_articles(spark):
     assert got == {i: f"{x}\nAbout Paris and {x}\nSalt\n{x}" for i, x in names.items()}
 
 
+def test_headings_of_articles_stay_however_often_they_recur(spark):
+    # Invented recipes: every page has the same headings and the same last sentence.
+    rows = [(i, f"http://a.example/{i}", f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>Water {i}</ul><h2>Method</h2>"
+             f"<p>Stir {i} times.</p><p>Serve warm.</p><section><p>More from our kitchen</p></section></article>") for i in range(30)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Dish {i}\nIngredients\nSalt\nWater {i}\nMethod\nStir {i} times.\nServe warm." for i in range(30)}
+    assert extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").where("false")).count() == 0
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16))
@@ -81,7 +90,10 @@ def test_vector_search_widens_until_it_reaches_its_recall(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     links = (x @ x.T >= 0.95).sum(1) - 1
-    found = np.array([r.n_links for r in similar_vectors(table).orderBy("vec_id").collect()])
+    rows = similar_vectors(table).orderBy("vec_id").collect()
+    found = np.array([r.n_links for r in rows])
+    sizes = np.bincount([r.component_id for r in rows], minlength=3000)
+    assert all(r.n_links > 0 for r in rows if sizes[r.component_id] > 1)
     assert (found <= links).all() and (found[links > 0] / links[links > 0]).mean() >= 0.98
 
 

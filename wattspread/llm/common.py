@@ -20,22 +20,22 @@ _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 _SHIFT = np.uint64(32)
 
 
-def session(df: DataFrame) -> SparkSession:
+def session(df: DataFrame, batch_rows: int = BATCH_ROWS) -> SparkSession:
     """The session of ``df`` with the settings that the corpus operators rely on."""
     spark = prepare(df.sparkSession)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     # Operators run many queries one after another; the shuffle files of each go when it ends, not when the driver collects garbage.
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
+def stored(df: DataFrame, label: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back; ``batch_rows`` go to Python at once.
 
     It cuts the lineage, is computed once however often it is read, and stays
     readable when executors are lost.
     """
-    spark = session(df)
+    spark = session(df, batch_rows)
     path = f"{new_work_dir(spark, label)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

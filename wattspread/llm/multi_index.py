@@ -22,6 +22,8 @@ from wattspread.llm.components import components
 SAMPLE = 20_000
 CELL = 128
 BLOCK = 512
+# Pairs of blocks that a task compares at once.
+BLOCKS_AT_ONCE = 16
 # Least share of the largest possible squared distance of two similar vectors within which cells are searched.
 # 1.0 provably misses no pair; the difference of two similar vectors is mostly spread over all their
 # components, so cells much nearer than that hold nearly all partners.
@@ -68,8 +70,9 @@ def _borders(x: np.ndarray, books: list[np.ndarray]) -> tuple[list[np.ndarray],
     """For each half of the vectors, their nearest codewords, and the squared distances to the borders of all others."""
     half, homes, bounds = x.shape[1] // 2, [], []
     for part, book in zip((x[:, :half], x[:, half:]), books, strict=True):
-        gap = np.linalg.norm(book[:, None] - book[None], axis=2) + 1e-12
-        far = (part ** 2).sum(1)[:, None] - 2 * part @ book.T + (book ** 2).sum(1)
+        square = (book ** 2).sum(1)
+        gap = np.sqrt(np.maximum(square[:, None] + square - 2 * book @ book.T, 0)) + 1e-12
+        far = (part ** 2).sum(1)[:, None] - 2 * part @ book.T + square
         home = far.argmin(1)
         border = (far - far[np.arange(len(far)), home][:, None]) / (2 * gap[home])
         border[np.arange(len(far)), home] = 0
@@ -138,22 +141,29 @@ def _joined(match: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = new
 
 
-def _verified(dims: int, least: float):
+def _verified(books: list[np.ndarray], dims: int, least: float, span: float):
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare a block of searching vectors with a block of stored ones: counts, and links that connect the same."""
+        """Compare a block of searching vectors with a block of stored ones: counts, and links that connect the same.
+
+        A pair counts for the searching vector; for the stored one too, unless its own search finds the pair as well.
+        """
         for batch in batches:
             for row in batch.to_pylist():
                 a, b = np.array(row["ids"]), np.array(row["own_ids"])
-                match = _units(row["vectors"], dims) @ _units(row["own_vectors"], dims).T >= least
+                held_vectors = _units(row["own_vectors"], dims)
+                match = _units(row["vectors"], dims) @ held_vectors.T >= least
                 match &= a[:, None] != b[None]
                 if not match.any():
                     continue
                 first, second = _joined(match)
                 hit, held = match.any(1), match.any(0)
                 counts = match @ np.array(row["own_weights"])
+                homes, bounds = np.array(row["homes"]), _borders(held_vectors, books)[1]
+                mutual = bounds[0][:, homes // len(books[1])] + bounds[1][:, homes % len(books[1])] <= span
+                unseen = (match.T & ~mutual) @ np.array(row["weights"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([a[hit], b[held]])),
-                     pa.array(np.concatenate([counts[hit], np.zeros(held.sum(), np.int64)])),
+                     pa.array(np.concatenate([counts[hit], unseen[held]])),
                      pa.array(np.concatenate([a[first[hit]], a[second[held]]]))], ["vec_id", "links", "other"])
     return verified
 
@@ -199,16 +209,15 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, reach: float =
         """Rows of a cell in blocks of about ``BLOCK``, however many a cell holds."""
         sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         return rows.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block")).agg(
-            F.collect_list(F.struct("vec_id", "vector", "weight")).alias("m"))
+            F.collect_list(F.struct("vec_id", "vector", "weight", "home")).alias("m"))
 
-    own = blocks(placed.select("vec_id", "vector", "weight", F.col("home").alias("cell"))).select(
+    own = blocks(placed.select("vec_id", "vector", "weight", "home", F.col("home").alias("cell"))).select(
         "cell", F.col("m.vec_id").alias("own_ids"), F.col("m.vector").alias("own_vectors"), F.col("m.weight").alias("own_weights"))
-    searching = blocks(placed.select("vec_id", "vector", "weight", F.explode("search").alias("cell"))).select(
-        "cell", F.col("m.vec_id").alias("ids"), F.col("m.vector").alias("vectors"))
-    session(vectors).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    searching = blocks(placed.select("vec_id", "vector", "weight", "home", F.explode("search").alias("cell"))).select(
+        "cell", F.col("m.vec_id").alias("ids"), F.col("m.vector").alias("vectors"), F.col("m.weight").alias("weights"),
+        F.col("m.home").alias("homes"))
     found = stored(searching.join(own, "cell").drop("cell").mapInArrow(
-        _verified(dims, min_cosine), "vec_id long, links long, other long"), "vector-links")
-    session(vectors)
+        _verified(books, dims, min_cosine, span), "vec_id long, links long, other long"), "vector-links", BLOCKS_AT_ONCE)
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     nodes = distinct.select("vector", F.col("vec_id").alias("node"), "weight").join(
         found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links")), "node", "left").join(

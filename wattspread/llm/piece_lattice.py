@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from wattspread.llm.common import session, utf8
 
 SPACE = "▁"
-CACHED = 400_000
+# Distinct words that a task keeps solved, and bytes of text that it takes in at once.
+CACHED = 100_000
+BATCH_BYTES = 4 << 20
 # Words up to this length are scored side by side, so many at a time; longer ones one by one.
 LONG_WORD = 64
 SIDE_BY_SIDE = 20_000
@@ -48,11 +50,6 @@ class Lattice:
         self.tails = {name[i:]: () for name in self.pieces for i in range(len(name))} | self.pieces
         # A character outside the vocabulary costs more than any piece.
         self.penalty = min(s for _, s in self.pieces.values() if s > -1e6) - 10
-        self.text = [b""] * len(names)
-        for i in plain:
-            self.text[i] = names[i].replace(SPACE, " ").encode()
-        for value, i in self.bytes.items():
-            self.text[i] = bytes([value])
         # Where no piece runs from a word into the next one, or over a line end, words can be solved apart.
         apart = not any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
         self.part = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s:.+)")
@@ -165,6 +162,20 @@ class Lattice:
         return _packed(ids if self.unknown not in ids else [self.unknown])
 
 
+def piece_texts(path: str) -> list[bytes]:
+    """The bytes that each id of a model stands for; control pieces and the unknown piece stand for none."""
+    from sentencepiece import SentencePieceProcessor
+
+    model, texts = SentencePieceProcessor(model_file=path), []
+    for i in range(model.get_piece_size()):
+        name = model.id_to_piece(i)
+        if model.is_byte(i):
+            texts.append(bytes([int(BYTE.fullmatch(name)[1], 16)]))
+        else:
+            texts.append(b"" if model.is_unknown(i) or model.is_control(i) else name.replace(SPACE, " ").encode())
+    return texts
+
+
 def _combined(options: list[list[tuple[float, int]]], count: int) -> list[tuple[float, tuple[int, ...]]]:
     """The ``count`` cheapest ways to take one (cost, choice) from each list."""
     ways = [(0.0, ())]
@@ -188,9 +199,10 @@ def _encoder(path: str, count: int):
         for batch in batches:
             texts = [raw.decode("utf-8", "replace") for raw in utf8(batch.column("text"))]
             split = [held[0].part.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-            if len(known) > CACHED:
+            words = set().union(*split)
+            if len(known) + len(words) > CACHED:
                 known.clear()
-            known.update(held[0].solve(list(set().union(*split).difference(known))))
+            known.update(held[0].solve(list(words.difference(known))))
             rows = []
             for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split, strict=True):
                 ids, scores, gaps = zip(*map(known.__getitem__, parts), strict=True) if parts else ((), (), ())
@@ -220,22 +232,23 @@ def encode_nbest(docs: DataFrame, model_path: str, count: int = 2) -> DataFrame:
     ``doc_id``, ``rank`` from 1, ``score`` (sum of piece scores) and ``ids``
     (little-endian unsigned 32-bit).  A text with fewer segmentations has fewer
     rows; a null or empty text has one without ids.  Characters outside the
-    vocabulary become byte pieces.  Texts are taken as they are, without the
+    vocabulary become byte pieces.  In a BPE model the scores are merge ranks, so the
+    best segmentation need not be the one that its merges give.  Texts are taken as they are, without the
     model's character normalisation, so that decoding gives them back.
     """
-    session(docs)
+    session(docs).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return docs.select("doc_id", "text").mapInArrow(
         _encoder(model_path, count), "doc_id long, rank int, score double, ids binary")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``rank``, ``score``, ``ids``) with the ``text`` that the ids stand for."""
-    held: list[Lattice] = []
+    held: list[list[bytes]] = []
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
-            held.append(Lattice(model_path))
-        text = held[0].text.__getitem__
+            held.append(piece_texts(model_path))
+        text = held[0].__getitem__
         for batch in batches:
             texts = [b"".join(map(text, np.frombuffer(ids or b"", "<u4").tolist()))[1:].decode("utf-8", "replace")
                      for ids in batch.column("ids").to_pylist()]

@@ -29,6 +29,10 @@ _UPPER = np.arange(65, 91)
 _LOWER = np.arange(97, 123)
 _SYMBOL = np.frombuffer(b"#*$%&|<>@^~=+{}[]\\_", np.uint8)
 _CALL = np.frombuffer(b"!?", np.uint8)
+# Bytes that go on with a character, and bytes that begin one of a script without blanks (Chinese, Japanese, Thai and
+# its neighbours), where two characters count as a word.
+_MORE = np.arange(0x80, 0xC0)
+_UNSPACED = np.array([0xE0, *range(0xE3, 0xEA)])
 # Each labeller: a measure, the value up to which it votes good, and the value from which it votes bad.
 # A text free of one defect may have another, so most labellers never vote good.
 NEVER = -1.0
@@ -54,11 +58,11 @@ def _votes(texts: list[bytes]) -> np.ndarray:
     h = np.stack([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts]).astype(float)
     blanks, upper, lower = h[:, _BLANK].sum(1), h[:, _UPPER].sum(1), h[:, _LOWER].sum(1)
     size = np.maximum(h.sum(1), 1)
-    words = np.where(h.sum(1) > blanks, blanks + 1, 0)
+    words = np.where(h.sum(1) > blanks, blanks + 1 + h[:, _UNSPACED].sum(1) // 2, 0)
     per = np.maximum(words, 1)
     measures = np.stack([
         h[:, _SYMBOL].sum(1) / per, upper / np.maximum(upper + lower, 1), h[:, _CALL].sum(1) / per,
-        np.abs((size - blanks) / per - 6), np.maximum(20 - words, 0),
+        np.abs((size - h[:, _MORE].sum(1) - blanks) / per - 6), np.maximum(20 - words, 0),
         1 - (blanks + upper + lower + h[:, 48:58].sum(1) + h[:, 128:].sum(1)) / size, np.array([_repeats(t) for t in texts])], 1)
     good, bad = np.array(list(LABELLERS.values())).T
     return (measures <= good).astype(np.int8) - (measures >= bad).astype(np.int8)

@@ -28,8 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
                   "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
                   "tfoot th thead tr ul".split())
-# In an article these are parts of a list, table or sentence like any other tag that makes no block: they go only with the whole.
-PARTS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
+# In an article only these can be templates: its headings, paragraphs, lists and tables are its own, however often they recur.
+CONTAINERS = frozenset("div section aside".split())
 # A start tag on the left ends an open element on the right.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "body": ("head",), "option": ("option",)}
@@ -155,7 +155,7 @@ def hashes(root: Element) -> tuple[int, dict[int, tuple[int, int]]]:
             x = xxh3_64_intdigest(f"{node.tag}\0{'\0'.join(parts)}")
             own[id(node)] = x - (1 << 64) if x >> 63 else x
             if node is not unit and not node.holds_main and node.tag not in ("html", "body") and (
-                    unit is root or node.tag in BLOCK and node.tag not in PARTS):
+                    unit is root or node.tag in CONTAINERS):
                 around[id(node)] = id(unit)
     return own[id(root)], {node: (own[node], own[unit]) for node, unit in around.items()}
 
@@ -215,7 +215,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     An element is part of the site's template if it recurs on ``min_pages`` or
     more different pages of the host and on more than ``min_share`` of them.
     Copies of an article count once, so that reposted text stays.  In an article
-    only whole blocks can be templates, not words, list entries or table cells.
+    only containers can be templates, not its headings, paragraphs, lists or tables.
     A null or empty page has an empty text; pages without a host count as one
     host.
     """
