@@ -19,6 +19,7 @@ CASES = [
     (signal_jobs.market_divergence, "market_divergence", ["timestamp"]),
     (signal_jobs.zone_volatility, "zone_volatility", ["timestamp", "zone"]),
     (signal_jobs.price_spike_events, "price_spike_events", ["timestamp", "zone"]),
+    (signal_jobs.price_spike_drivers, "price_spike_drivers", ["timestamp", "zone", "production_type"]),
     (signal_jobs.latest_alert, "latest_alert", ["timestamp"]),
     (signal_jobs.daily_signal_summary, "daily_signal_summary", ["date", "spread_pair"]),
     (signal_jobs.persistent_spread_episodes, "persistent_spread_episodes", ["spread_pair", "start_ts"]),

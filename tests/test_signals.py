@@ -15,7 +15,9 @@ from wattspread.operators.signals import (
     zone_rolling,
 )
 from wattspread.operators.spine import build_spine, pair_grid, zone_grid
-from wattspread.plans.signal_jobs import signal_backtest
+from wattspread.operators.generation import against_day_before
+from wattspread.plans.signal_jobs import latest_alert, newest_first, signal_backtest, spread_asof
+from wattspread.sources.tables import read_table
 
 
 def _rows(df, order="timestamp"):
@@ -172,3 +174,21 @@ def test_backtest_is_the_same_for_every_block_size(spark, data_dir):
     whole, cut = (sorted((r.spread_pair, r.persistent, r.candidates, r.settled, r.narrowed, round(r.avg_gain or 0, 6))
                          for r in signal_backtest(spark, tables, block_rows=n).collect()) for n in (1 << 17, 7))
     assert whole == cut and whole
+
+
+def test_a_search_from_the_newest_days_goes_back_as_far_as_needed(spark, scratch):
+    # Made-up prices: FR and DE_LU until the end, NL only in the first days, one unusual spread long ago.
+    rows = [(quarter(i), "DE_LU", 50 + i % 3 + 100 * (i == 700)) for i in range(4000)] + [(quarter(i), "FR", 40) for i in range(4000)]
+    prices(spark, rows + [(quarter(i), "NL", 45) for i in range(90)]).write.parquet(f"{scratch}/prices.parquet")
+    pairs(spark, [("DE_LU", "FR"), ("FR", "NL"), ("FR", "XX")]).write.parquet(f"{scratch}/spread_pairs.parquet")
+    assert [whole for _, whole in newest_first(spark.read.parquet(f"{scratch}/prices.parquet"))] == [False] * 5 + [True]
+    assert {(r.spread_pair, r.timestamp) for r in spread_asof(spark, scratch).collect()} == {("DE_LU_FR", quarter(3999)), ("FR_NL", quarter(89))}
+    assert {r.spread_pair for r in spread_asof(spark, scratch, quarter(5)).collect()} == {"DE_LU_FR", "FR_NL"}
+    assert [r.timestamp for r in latest_alert(spark, scratch).collect()] == [quarter(700)]
+
+
+def test_usual_generation_is_the_same_for_every_block_size(spark, data_dir):
+    rows = read_table(spark, str(data_dir / "sf0.001"), "generation_mix")
+    whole, cut = (sorted(map(tuple, against_day_before(rows, block_hours=n).where("usual_mw is not null").select(
+        "zone", "production_type", "timestamp", F.round("usual_mw", 6)).collect())) for n in (2160, 7))
+    assert whole == cut and whole

@@ -92,6 +92,18 @@ def with_blocks(
     )
 
 
+def with_time_blocks(df: DataFrame, time: str, lookback_hours: int, block_hours: int = 24 * 90) -> DataFrame:
+    """``with_blocks`` for frames that span time: blocks of ``block_hours``, and copies of the last ``lookback_hours`` in the next ones."""
+    hours = F.unix_seconds(time) / 3600
+    first, last = F.floor(hours / block_hours), F.floor((hours + lookback_hours) / block_hours)
+    return (
+        df.withColumn("_blk_home", first)
+        .withColumn(BLOCK, F.explode(F.sequence(first, last)))
+        .withColumn(COPY, F.col(BLOCK) != F.col("_blk_home"))
+        .drop("_blk_home")
+    )
+
+
 def series_window(keys: Sequence[str], rn: str) -> WindowSpec:
     """Ordered window of one (key, block) series."""
     return Window.partitionBy(*keys, BLOCK).orderBy(rn)

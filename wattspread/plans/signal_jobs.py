@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from wattspread.config import DEFAULT_BLOCK_ROWS, DEFAULT_ZONES, SignalParams
 from wattspread.functions.expressions import trade_direction, week_ending
 from wattspread.operators.episodes import runs
+from wattspread.operators.generation import against_day_before
 from wattspread.operators.signals import (
     best_per_timestamp,
     divergence_statistics,
@@ -18,9 +21,9 @@ from wattspread.operators.signals import (
     zone_rolling,
 )
 from wattspread.operators.spine import Spine, build_spine
-from wattspread.session import as_utc, bounded_broadcast, prepare, utc_instant
+from wattspread.session import as_utc, bounded_broadcast, checkpoint_dir, prepare, utc_instant
 from wattspread.sources.store import TableStore, seeded_store
-from wattspread.sources.tables import read_pairs, read_prices, scan_prices
+from wattspread.sources.tables import read_pairs, read_prices, read_table, scan_prices
 
 
 def load_spine(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> Spine:
@@ -75,16 +78,51 @@ def price_spike_events(spark: SparkSession, tables_dir: str, params: SignalParam
     )
 
 
+def price_spike_drivers(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
+    """Why did the price spike?  For each spike, how every production type of the zone ran against the day before."""
+    spikes = price_spike_events(spark, tables_dir, params).select("timestamp", "zone", "price", F.date_trunc("hour", "timestamp").alias("hour"))
+    runs_of = against_day_before(read_table(spark, tables_dir, "generation_mix")).withColumnRenamed("timestamp", "hour")
+    return spikes.join(runs_of, ["hour", "zone"]).select(
+        "timestamp", "zone", "production_type", "price", "generation_mw", "usual_mw", "change_mw")
+
+
+def newest_first(prices: DataFrame, until: datetime | None = None, days: int = 2) -> Iterator[tuple[DataFrame, bool]]:
+    """``prices`` of the last ``days`` before ``until`` (default: the latest), then of twice as many, up to all of them.
+
+    Each comes with whether it goes back to the first price.  A search that
+    stops at its first hit reads recent data only.
+    """
+    first, last = map(utc_instant, prices.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first())
+    if first is None:
+        return
+    until = min(until or last, last)
+    upto = prices.where(F.col("timestamp") <= F.lit(until))
+    while until - timedelta(days=days) > first:
+        yield upto.where(F.col("timestamp") >= F.lit(until - timedelta(days=days))), False
+        days *= 2
+    yield upto, True
+
+
 def latest_alert(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
-    """The latest spine timestamp whose best |z| exceeds the threshold, or no row."""
-    spine = load_spine(spark, tables_dir, params)
-    best = best_per_timestamp(spine, spread_statistics(spine, params))
-    return (
-        best.where(F.abs("best_opportunity_z") > params.z_score_threshold)
-        .orderBy(F.desc("timestamp"))
-        .limit(1)
-        .select("timestamp", "best_opportunity_pair", "best_opportunity_z", "trade_direction")
-    )
+    """The latest spine timestamp whose best |z| exceeds the threshold, or no row.
+
+    The newest days are searched first.  Their first rows lack a part of their
+    rolling frame and do not count until more days are read.
+    """
+    prepare(spark)
+    found = None
+    for prices, whole in newest_first(read_prices(spark, tables_dir)):
+        rows = spread_statistics(build_spine(prices, read_pairs(spark, tables_dir), params), params)
+        complete = rows if whole else rows.where(F.col("rn") >= params.rolling_window)
+        rank = F.struct("timestamp", F.abs("z_score"), -F.col("pair_order"))
+        found = complete.where(F.abs("z_score") > params.z_score_threshold).agg(F.max_by(
+            F.struct("timestamp", "spread_pair", "z_score", "trade_direction"), rank).alias("a")).where("a is not null").checkpoint()
+        if not found.isEmpty():
+            break
+    if found is None:
+        found = spark.createDataFrame([], "a struct<timestamp: timestamp, spread_pair: string, z_score: double, trade_direction: string>")
+    return found.select("a.timestamp", F.concat(F.lit("spread_"), "a.spread_pair").alias("best_opportunity_pair"),
+                        F.col("a.z_score").alias("best_opportunity_z"), "a.trade_direction")
 
 
 def signal_backtest(
@@ -174,16 +212,25 @@ def latest_price_time(prices: DataFrame) -> datetime | None:
 
 
 def spread_asof(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Per pair: the latest spread at or before ``as_of`` with both prices and direction."""
+    """Per pair: the latest spread at or before ``as_of`` with both prices and direction.
+
+    The newest days are searched first; only pairs without a spread there are
+    looked for further back.
+    """
     prepare(spark)
-    prices = read_prices(spark, tables_dir)
-    as_of = as_utc(as_of) or latest_price_time(prices)
-    pairs = bounded_broadcast(read_pairs(spark, tables_dir))
-    both = paired_prices(prices.where(F.col("timestamp") <= F.lit(as_of)), pairs)
-    latest = both.groupBy("spread_pair").agg(
-        F.max_by(F.struct("timestamp", "price_a", "price_b", "spread_value", "zone_a", "zone_b"), "timestamp").alias("l")
-    )
-    return latest.select(
+    checkpoint_dir(spark)
+    missing, found = read_pairs(spark, tables_dir), []
+    for prices, _ in newest_first(read_prices(spark, tables_dir), as_utc(as_of)):
+        latest = paired_prices(prices, bounded_broadcast(missing)).groupBy("spread_pair").agg(F.max_by(
+            F.struct("timestamp", "price_a", "price_b", "spread_value", "zone_a", "zone_b"), "timestamp").alias("l")).checkpoint()
+        found.append(latest)
+        missing = missing.join(latest, "spread_pair", "left_anti").checkpoint()
+        if missing.isEmpty():
+            break
+    if not found:
+        found = [paired_prices(read_prices(spark, tables_dir), missing).select("spread_pair", F.struct(
+            "timestamp", "price_a", "price_b", "spread_value", "zone_a", "zone_b").alias("l"))]
+    return reduce(DataFrame.unionByName, found).select(
         "spread_pair", "l.timestamp", "l.price_a", "l.price_b", "l.spread_value",
         trade_direction(F.col("l.spread_value"), F.col("l.zone_a"), F.col("l.zone_b")).alias("trade_direction"),
     )

@@ -67,6 +67,13 @@ BORDER_FLOWS = _struct(
     ("capacity_mw", DoubleType(), True),
 )
 
+GENERATION_MIX = _struct(
+    ("timestamp", TimestampType(), True),
+    ("zone", StringType(), True),
+    ("production_type", StringType(), True),
+    ("generation_mw", DoubleType(), True),
+)
+
 INTRADAY_TRADES = _struct(
     ("trade_id", LongType(), True),
     ("zone", StringType(), True),
@@ -139,6 +146,7 @@ INPUT_TABLES: dict[str, StructType] = {
     "bidding_zones": BIDDING_ZONES,
     "spread_pairs": SPREAD_PAIRS,
     "border_flows": BORDER_FLOWS,
+    "generation_mix": GENERATION_MIX,
     "intraday_trades": INTRADAY_TRADES,
 }
 
