@@ -19,32 +19,44 @@ from wattspread.llm.quality_model import quality_model
 from wattspread.llm.substring_dedup import remove_repeated_passages
 
 
-def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """``result`` with the columns of ``docs``; a count of characters follows the new text."""
-    if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the id and text in one, ``others``, so that no name clashes with an operator's own."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """``result`` of an operator on ``_apart(docs)`` with the columns of ``docs``; a count of characters follows a new text."""
+    def column(name: str):
+        if name == "n_chars":
+            return F.char_length("text").cast(docs.schema[name].dataType).alias(name)
+        return F.col(name) if name in ("doc_id", "text") else F.col("others")[name].alias(name)
+    return result.select(*map(column, docs.columns))
+
+
+CARRIED = ("doc_id", "text", "others")
+# Whether a text has a word.
+WORD = r"text rlike '[^\\x20\\x09-\\x0D]'"
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    return quality_model(docs, carry=tuple(docs.columns)).where("kept").select(*docs.columns)
+    return _restored(quality_model(_apart(docs), carry=CARRIED).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that later documents repeat; those left without a word go."""
-    return _like(dedup_lines(docs, carry=tuple(docs.columns)), docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return _restored(dedup_lines(_apart(docs), carry=CARRIED).where(WORD), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates; rows that repeat its id stay with it."""
+    return docs.join(near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that occur elsewhere; those left without a word go."""
-    return _like(remove_repeated_passages(docs, carry=tuple(docs.columns)), docs).where(
-        F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return _restored(remove_repeated_passages(_apart(docs), carry=CARRIED).where(WORD), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
