@@ -53,6 +53,13 @@ CASES = [
     (load_jobs.backfill_chunk_plan, "backfill_chunk_plan", ["request_id", "chunk_no"]),
     (load_jobs.backfill_chunk_report, "backfill_chunk_report", ["request_id", "chunk_no"]),
     (signal_jobs.signal_backtest, "signal_backtest", ["spread_pair", "persistent"]),
+    (intraday_jobs.intraday_spreads, "intraday_spreads", ["delivery_start", "spread_pair"]),
+    (signal_jobs.recurring_spreads, "recurring_spreads", ["spread_pair", "weekday", "hour"]),
+    (zone_jobs.negative_price_mix, "negative_price_mix", ["zone", "production_type"]),
+    (load_jobs.feed_delivery_delay, "feed_delivery_delay", ["zone", "date"]),
+    (flow_jobs.spread_reasons, "spread_reasons", ["timestamp", "spread_pair"]),
+    (load_jobs.price_gap_repair, "price_gap_repair", ["zone", "gap_start"]),
+    (signal_jobs.stale_signals, "stale_signals", ["timestamp", "spread_pair"]),
     (intraday_jobs.stream_intraday_prices, "stream_intraday_prices", ["delivery_start", "zone"]),
 ]
 

@@ -71,6 +71,19 @@ def total_before(
         out, F.col("_carried") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_day", "_carried")
 
 
+def with_next(df: DataFrame, keys: Sequence[str], order: str, out: str) -> DataFrame:
+    """Add ``out``: ``order`` of the next row of the same key, NULL at the last one; however far apart the rows are.
+
+    The first row of each (key, UTC date) serves the last row of the date before it.
+    """
+    dated = df.withColumn("_day", F.to_date(order))
+    days = dated.groupBy(*keys, "_day").agg(F.min(order).alias("_first")).select(
+        *keys, "_day", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day")).alias("_later"))
+    within = Window.partitionBy(*keys, "_day").orderBy(order)
+    return dated.join(days, [*keys, "_day"]).withColumn(
+        out, F.coalesce(F.lead(order).over(within), F.col("_later"))).drop("_day", "_later")
+
+
 def with_blocks(
     df: DataFrame, rn: str, lookback: int, block_rows: int = DEFAULT_BLOCK_ROWS, lookahead: int = 0
 ) -> DataFrame:

@@ -15,6 +15,13 @@ def distinct_generation(generation: DataFrame) -> DataFrame:
     return generation.dropDuplicates(["timestamp", *SERIES])
 
 
+def green_shares(generation: DataFrame, green: tuple[str, ...] = ("wind", "solar")) -> DataFrame:
+    """Per hour and zone: the share of the ``green`` types in all generation; NULL when nothing ran."""
+    mw = F.coalesce("generation_mw", F.lit(0.0))
+    return distinct_generation(generation).groupBy("timestamp", "zone").agg(
+        (F.sum(F.when(F.col("production_type").isin(*green), mw).otherwise(0.0)) / F.nullif(F.sum(mw), F.lit(0.0))).alias("green_share"))
+
+
 def against_day_before(generation: DataFrame, hours: int = 24, block_hours: int = 24 * 90) -> DataFrame:
     """Each hour's generation with ``usual_mw``, the mean of the ``hours`` before it, and the change from that.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattspread.config import BACKFILL_TIME_ZONE, LiveParams
 from wattspread.operators.backfill import chunk_plan
+from wattspread.operators.gaps import missing_periods
 from wattspread.operators.ranges import row_positions, rows_in_ranges
 from wattspread.operators.trial import decide_in_order
 from wattspread.session import as_utc, bounded_broadcast, checkpoint_dir, new_work_dir, prepare, utc_instant
@@ -34,12 +35,21 @@ def normalized_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedops.normalize(read_feed(spark, tables_dir))
 
 
-def normalize_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid feed rows as typed UTC price rows, one per (batch_id, line_no)."""
-    normalized = normalized_feed(spark, tables_dir)
-    return feedops.distinct_rows(feedops.valid_rows(normalized)).select(
-        "batch_id", "line_no", "timestamp", "zone", "price_eur_mwh", "landed_at"
-    )
+def normalize_feed(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Valid feed rows as typed UTC price rows, one per (batch_id, line_no).
+
+    The other rows go to the store's log ``feed_quarantine`` with their reason,
+    and the counts of rows read, valid and rejected to its log ``normalize_feed``.
+    The feed is parsed once for all three.
+    """
+    store = store or TableStore(spark, new_work_dir(spark, "store"))
+    checkpoint_dir(spark)
+    normalized = feedops.distinct_rows(normalized_feed(spark, tables_dir)).checkpoint()
+    store.record("feed_quarantine", feedops.rejected_rows(normalized))
+    valid = F.col("reason").isNull()
+    store.record("normalize_feed", normalized.agg(
+        F.count("*").alias("rows_read"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("rejected")))
+    return feedops.valid_rows(normalized)
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,3 +302,36 @@ def feed_range_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_requests(spark, tables_dir).select("request_id", "zone", "range_start", "range_end")
     firsts = feedops.first_arrivals(feedops.valid_rows(normalized_feed(spark, tables_dir)))
     return rows_in_ranges(firsts, requests).select("request_id", "timestamp", "zone", "price_eur_mwh")
+
+
+def feed_delivery_delay(spark: SparkSession, tables_dir: str, live_hours: int = LiveParams().ingest_hours) -> DataFrame:
+    """Per zone and delivery day: how long prices took to arrive, and how many came too late for the live poll.
+
+    A live poll asks for the last ``live_hours`` only; a period that arrives
+    later is stored by a backfill or not at all.  The first delivery counts.
+    """
+    arrivals = feedops.valid_rows(normalized_feed(spark, tables_dir)).groupBy("timestamp", "zone").agg(F.min("landed_at").alias("arrived"))
+    minutes = (F.unix_micros("arrived") - F.unix_micros("timestamp")) / 60e6
+    return arrivals.groupBy("zone", F.to_date("timestamp").alias("date")).agg(
+        F.count("*").alias("periods"), F.count_if(minutes > 60 * live_hours).alias("late"),
+        F.avg(minutes).alias("avg_delay_minutes"), F.max(minutes).alias("max_delay_minutes"))
+
+
+def price_gap_repair(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Fill the holes of each zone's stored series from the landed feed, and name what must be requested again.
+
+    Periods that the feed holds are appended to prices, each with the price of
+    its first arrival.  One row per hole: its first missing period, how many
+    were missing and found, and the range that covers those still missing.
+    """
+    store = store or seeded_store(spark, tables_dir)
+    missing = missing_periods(store.read("prices"))
+    arrived = feedops.first_arrivals(feedops.valid_rows(normalized_feed(spark, tables_dir))).withColumn("found", F.lit(True))
+    checkpoint_dir(spark)
+    periods = missing.join(arrived, ["timestamp", "zone"], "left").checkpoint()
+    store.insert_new("prices", periods.where("found"))
+    open_period = F.when(F.col("found").isNull(), F.unix_micros("timestamp"))
+    return periods.groupBy("zone", "gap_start").agg(
+        F.count("*").alias("missing"), F.count("found").alias("found"),
+        F.timestamp_micros(F.min(open_period)).alias("request_start"),
+        F.timestamp_micros(F.max(open_period + F.col("step"))).alias("request_end"))

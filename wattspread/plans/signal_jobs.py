@@ -22,8 +22,9 @@ from wattspread.operators.signals import (
 )
 from wattspread.operators.spine import Spine, build_spine
 from wattspread.session import as_utc, bounded_broadcast, checkpoint_dir, prepare, utc_instant
+from wattspread.sources import feed as feedops
 from wattspread.sources.store import TableStore, seeded_store
-from wattspread.sources.tables import read_pairs, read_prices, read_table, scan_prices
+from wattspread.sources.tables import read_feed, read_pairs, read_prices, read_table, scan_prices
 
 
 def load_spine(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> Spine:
@@ -339,3 +340,46 @@ def weekly_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("price_correlation"),
         F.avg("spread_value").alias("avg_spread"),
     )
+
+
+def recurring_spreads(spark: SparkSession, tables_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Per configured pair, weekday (1 is Monday) and UTC hour: the usual spread, and in how many weeks it was large.
+
+    Weeks in which zone_a, or zone_b, was dearer by more than ``threshold`` are
+    counted apart, so a spread that returns every week stands out from a single large one.
+    """
+    prepare(spark)
+    pairs = bounded_broadcast(read_pairs(spark, tables_dir))
+    spread = F.col("spread_value")
+    weekly = paired_prices(read_prices(spark, tables_dir), pairs).groupBy(
+        "spread_pair", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour")
+    ).agg(F.count("*").alias("periods"), F.sum(spread).alias("total"), F.max(spread).alias("most"), F.min(spread).alias("least"))
+    return weekly.groupBy("spread_pair", (F.weekday("date") + 1).alias("weekday"), "hour").agg(
+        F.sum("periods").alias("periods"),
+        (F.sum("total") / F.sum("periods")).alias("avg_spread"),
+        F.count("*").alias("weeks"),
+        F.count_if(F.col("most") > threshold).alias("weeks_a_dear"),
+        F.count_if(F.col("least") < -threshold).alias("weeks_b_dear"),
+    )
+
+
+def stale_signals(spark: SparkSession, tables_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
+    """Signals that change once prices that landed late are taken in.
+
+    Stored signals are never overwritten, so one that was derived before a
+    zone's price arrived keeps its old spread and flag.  Each row has both
+    versions; a signal that both histories agree on has none.
+    """
+    prepare(spark)
+    checkpoint_dir(spark)
+    stored, pairs = read_prices(spark, tables_dir), read_pairs(spark, tables_dir)
+    arrived = feedops.first_arrivals(feedops.valid_rows(feedops.normalize(read_feed(spark, tables_dir))))
+    late = arrived.join(stored, ["timestamp", "zone"], "left_anti").checkpoint()
+    old, new = (
+        spread_statistics(build_spine(prices, pairs, params), params).select(
+            "timestamp", "spread_pair", F.col("spread_value").alias(f"{name}_spread"), F.col("arb_candidate").alias(f"{name}_candidate"))
+        for prices, name in ((stored, "old"), (stored.unionByName(late), "new"))
+    )
+    same = F.col("old_spread").eqNullSafe(F.col("new_spread")) & (F.col("old_candidate") == F.col("new_candidate"))
+    return old.join(new, ["timestamp", "spread_pair"]).where(~same).select(
+        "timestamp", "spread_pair", "old_spread", "new_spread", "old_candidate", "new_candidate")

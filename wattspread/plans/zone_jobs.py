@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wattspread.config import ForecastParams, ZoneStatsParams
 from wattspread.operators.episodes import runs
 from wattspread.operators.forecast import change_forecast
+from wattspread.operators.generation import distinct_generation
 from wattspread.operators.zone_stats import daily_ranges, row_statistics, weekly_stats, zone_stats_table
 from wattspread.session import bounded_broadcast, prepare
 from wattspread.sources.store import TableStore, seeded_store
-from wattspread.sources.tables import read_prices, read_zones
+from wattspread.sources.tables import read_prices, read_table, read_zones
 
 
 def _price() -> Column:
@@ -145,3 +146,19 @@ def price_change_forecast(spark: SparkSession, tables_dir: str, params: Forecast
     """Each zone's price change over its next sixteen rows as predicted from the past, next to what happened."""
     prepare(spark)
     return change_forecast(read_prices(spark, tables_dir), params)
+
+
+def negative_price_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What oversupplies a zone: mean generation per production type in hours with a negative price against all other hours.
+
+    Hours without any price are left out, and so are types that never ran in a negative hour.
+    """
+    hours = _prices(spark, tables_dir).where(_price().isNotNull()).groupBy(
+        F.date_trunc("hour", "timestamp").alias("timestamp"), "zone").agg((F.min(_price()) < 0).alias("negative"))
+    mw, negative = F.col("generation_mw"), F.col("negative")
+    return distinct_generation(read_table(spark, tables_dir, "generation_mix")).where(mw.isNotNull()).join(hours, ["timestamp", "zone"]).groupBy(
+        "zone", "production_type"
+    ).agg(
+        F.count_if(negative).alias("negative_hours"), F.count_if(~negative).alias("normal_hours"),
+        F.avg(F.when(negative, mw)).alias("negative_mw"), F.avg(F.when(~negative, mw)).alias("normal_mw"),
+    ).where("negative_hours > 0").withColumn("change_mw", F.col("negative_mw") - F.col("normal_mw"))
