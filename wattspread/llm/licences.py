@@ -14,8 +14,8 @@ from wattspread.llm.licence_rules import REPLACES, rules
 
 # Every rule has a sentence with one of these, so other documents need not be split.
 STEMS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|rights reserved|public domain|copy|(released|distributed|available|published) under"
-# Sentences end at these marks before a blank, and at ends of lines.
-ENDS = r"(?<=[.;:!?])[ \t\r\x0B\f]+|\n+"
+# Sentences end at these marks before a blank, before a pointer to the licence file ("see LICENSE.txt"), and at ends of lines.
+ENDS = r"(?<=[.;:!?])[ \t\r\x0B\f]+|[ \t\r\x0B\f]+(?=[(-]*[ \t]*(?i:see|refer to|as found in)[ \t])|\n+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -71,8 +71,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
         "doc_id", "reading", "licence", "places", F.aggregate("hits", start, step).alias("m")).where("m.next = places")
     best = matched.groupBy("doc_id", "licence").agg(F.min(F.struct(
         "reading", (-F.col("m.size")).alias("size"), F.col("m.first").alias("first"), F.col("m.last").alias("last"))).alias("b"))
+    # A document's licences, at most one entry for each known licence, decide together which of them stand.
     replaced = F.create_map(*[F.lit(x) for pair in REPLACES.items() for x in pair])
-    covered = best.select("doc_id", replaced[F.col("licence")].alias("licence")).where("licence is not null")
-    return best.join(covered, ["doc_id", "licence"], "left_anti").select(
-        "doc_id", "licence", F.col("b.first").alias("first_sentence"), F.col("b.last").alias("last_sentence"),
-        (-F.col("b.size")).alias("n_sentences"))
+    stated = best.groupBy("doc_id").agg(F.collect_list(F.struct("licence", "b")).alias("all")).select(
+        "doc_id", "all", F.transform("all", lambda x: replaced[x["licence"]]).alias("gone"))
+    return stated.select("doc_id", "gone", F.explode("all").alias("x")).where(
+        ~F.coalesce(F.array_contains("gone", F.col("x.licence")), F.lit(False))).select(
+        "doc_id", "x.licence", F.col("x.b.first").alias("first_sentence"), F.col("x.b.last").alias("last_sentence"),
+        (-F.col("x.b.size")).alias("n_sentences"))

@@ -1,12 +1,11 @@
-"""Passages that occur more than once, found by factoring documents against an indexed corpus.
-
-As in relative Lempel-Ziv parsing, a document is cut into factors that occur
-elsewhere and literals that do not.  The reference is every document of the
-corpus, indexed in hashed blocks: first by sampled anchors, which tell where a
-long factor is possible at all, then by the word windows at these places.
-A factor is kept only while each of its windows occurs elsewhere as a whole, so
-one that runs across the border of two sources never covers words that repeat
-in neither.
+"""Passages that occur more than once in a corpus, found by hashed windows of words.
+
+Sampled anchors tell in which places of a document a long repeat is possible at
+all; the word windows at these places are then counted over the whole corpus.
+Joined, the windows that occur elsewhere are the long factors that relative
+Lempel-Ziv parsing of each document against all others would find, but no
+document is factored greedily: every window is decided on its own, so a
+passage never covers words that repeat only across the border of two sources.
 """
 
 from __future__ import annotations
