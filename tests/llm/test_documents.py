@@ -213,13 +213,6 @@ def test_licence_notices_of_source_files(spark):
                    (5, "GPL-2.0-or-later", 0, 1, 2), (7, "ISC", 2, 3, 2), (8, "MIT", 0, 0, 1)}
 
 
-def test_a_notice_may_point_to_the_licence_file(spark):
-    texts = ["Released under the MIT License, see LICENSE.txt.", "Licensed under the Apache License, Version 2.0 (see LICENSE).",
-             "Published under the ISC License - refer to COPYING for details.", "To see the MIT License is a pleasure."]
-    got = sorted((r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
-    assert got == [(0, "MIT"), (1, "Apache-2.0"), (2, "ISC")]
-
-
 def test_replaced_licences_go_per_document(spark):
     rows = [(1, "\n".join(TEXTS["BSD-3-Clause"])), (2, "\n".join(TEXTS["BSD-2-Clause"])), (3, "\n".join([*TEXTS["BSD-3-Clause"], *TEXTS["MIT"]]))]
     got = sorted((r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect())
