@@ -71,3 +71,10 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql, key):
     actual = job(spark, tables).toPandas()
     expected = duck(tables, (PLANS / f"{sql}.sql").read_text())
     assert diff(actual, expected, key) == []
+
+
+def test_tradable_routes_match_reference_sql(spark, data_dir):
+    """The zones of a route may tie, so only what it carries is compared."""
+    tables = str(data_dir / "sf0.001")
+    actual = flow_jobs.tradable_routes(spark, tables).drop("route").toPandas()
+    assert diff(actual, duck(tables, (PLANS / "tradable_routes.sql").read_text()), ["timestamp", "spread_pair"]) == []
