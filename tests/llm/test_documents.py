@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattspread.llm import common
 from wattspread.llm.components import components
 from wattspread.llm.licence_rules import TEXTS, rules
 from wattspread.llm.licences import STEMS, find_licences
@@ -108,6 +109,20 @@ def test_texts_keep_their_lines_around_removed_passages(spark):
     assert {r.doc_id: r.text for r in rows} == {1: "Head\n\n  one  two\nthree\n", 2: "four\tfive", 3: "six\nseven", 4: " eight\n", 5: texts[5]}
 
 
+def test_common_and_rare_keys_join_alike(spark, monkeypatch):
+    monkeypatch.setattr(common, "HOT_SHARE", 4)
+    rows = spark.createDataFrame([(i, 0 if i % 2 else i // 8) for i in range(200)], "id long, key long")
+    counts = common.stored(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 3"), "counts")
+    got = sorted(tuple(r) for r in common.join_counted(rows, counts, "key", "n").select("id", "key", "n").collect())
+    keys = {i: 0 if i % 2 else i // 8 for i in range(200)}
+    assert got == [(i, k, 104 if k == 0 else 4) for i, k in keys.items()]
+
+
+def test_line_runs_leave_the_catalog(spark, docs):
+    dedup_lines(docs).count()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
@@ -14,6 +15,8 @@ from wattspread.session import new_work_dir, prepare
 
 # Rows per Arrow batch; long documents make larger batches costly in memory.
 BATCH_ROWS = 1000
+# A key with more than one in so many of all rows is joined without gathering its rows.
+HOT_SHARE = 10_000
 
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
@@ -45,6 +48,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: str, count: str) -> DataFrame:
+    """``rows`` joined with the stored table ``keys``, which has one row per ``on`` and its number of rows as ``count``.
+
+    Keys with more than one in ``HOT_SHARE`` of all these rows are broadcast, so that their rows stay where they are.
+    There are fewer than ``HOT_SHARE`` such keys, however large the tables.
+    """
+    limit = (keys.agg(F.sum(count)).first()[0] or 0) / HOT_SHARE
+    hot, rest = keys.where(F.col(count) > limit), keys.where(F.col(count) <= limit)
+    others = rows.join(F.broadcast(hot.select(on)), on, "left_anti")
+    return rows.join(F.broadcast(hot), on).unionByName(others.join(rest, on))
+
+
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text; null gives an empty text."""
     return (x or b"" for x in column.cast(pa.binary()).to_pylist())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wattspread.llm.common import output, session, stored, utf8, with_columns
+from wattspread.llm.common import join_counted, output, session, stored, utf8, with_columns
 from wattspread.session import new_work_dir
 
 FANOUT = 4
@@ -42,11 +42,13 @@ class LineRuns:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.folder = new_work_dir(spark, "line-runs")
         self.levels: list[list[str]] = [[]]
+        self.names: list[str] = []
 
     def _write(self, run: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (run.repartition(self.buckets, "line").write.bucketBy(self.buckets, "line").sortBy("line")
          .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        self.names.append(name)
         return name
 
     def runs(self) -> list[DataFrame]:
@@ -85,9 +87,14 @@ class LineRuns:
         return merged
 
     def repeated(self) -> DataFrame:
-        """Lines held by at least ``min_docs`` documents of all batches, with the largest id holding each."""
+        """Lines held by at least ``min_docs`` documents of all batches, and the largest id holding each."""
         names = [name for level in self.levels for name in level]
-        return self._compacted(names).where(F.col("docs") >= self.min_docs).select("line", "keeper")
+        return self._compacted(names).where(F.col("docs") >= self.min_docs)
+
+    def close(self) -> None:
+        """Take the runs out of the catalog; nothing can be added or read afterwards."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _keys(min_chars: int):
@@ -140,7 +147,9 @@ def dedup_lines(docs: DataFrame, batches: int = FANOUT, min_chars: int = MIN_CHA
     runs = LineRuns(spark, min_docs)
     for i in range(batches):
         runs.add(keys.where(F.col("batch") == i).select("line", "doc_id"))
-    gone = (keys.join(runs.repeated(), "line").where(F.col("doc_id") < F.col("keeper"))
+    repeated = stored(runs.repeated(), "repeated-lines")
+    runs.close()
+    gone = (join_counted(keys, repeated, "line", "docs").where(F.col("doc_id") < F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("gone_lines")))
     gone = gone.withColumnRenamed("doc_id", "of_doc")
     return docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wattspread.llm.common import covered, fingerprints, lists, output, session, stored, utf8, windows, with_columns
+from wattspread.llm.common import covered, fingerprints, join_counted, lists, output, session, stored, utf8, windows, with_columns
 
 WINDOW = 35
 ANCHOR = 8
@@ -118,6 +118,12 @@ def _without(window: int, carry: list[str]):
     return kept
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` other rows hold too."""
+    counts = stored(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), f"repeated-{key}s")
+    return join_counted(rows, counts, key, "n")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
                              carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts anywhere else.
@@ -139,13 +145,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
         F.count("*").alias("rows"), F.min("doc_id").alias("first")).where("rows > 1"), "copies")
     copied = index.join(copies, "sequence").select("doc_id", F.col("doc_id").eqNullSafe(F.col("first")).alias("stands"))
     others = copied.where("not stands").select("doc_id")
-    places = index.join(others, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    routed = places.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    places = stored(index.join(others, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor")), "places")
+    routed = _repeated(places, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     found = stored(docs.join(routed, "doc_id").mapInArrow(
         _candidates(window, anchor), "window long, doc_id long, start int"), "windows")
-    again = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    starts = found.join(again, "window").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    starts = _repeated(found, "window").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     marks = copied.select("doc_id", F.lit(True).alias("copied")).distinct()
     spans = starts.join(marks, "doc_id", "full").select(
         F.col("doc_id").alias("of_doc"), F.col("copied").alias("is_copy"), F.col("starts").alias("copied_starts"))
