@@ -6,6 +6,8 @@ from datetime import datetime
 
 import pytest
 
+from helpers import prices, quarter
+from wattspread.operators.ranges import rows_in_ranges
 from wattspread.plans import flow_jobs, load_jobs, signal_jobs, zone_jobs
 
 
@@ -40,3 +42,11 @@ def test_no_python_in_plans(spark, data_dir, job):
     plan = plan_of(job(spark, str(data_dir / "sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_hours_of_long_ranges_are_not_collected_on_the_driver(spark):
+    years = spark.createDataFrame([(1, "FR", datetime(2000, 1, 1), datetime(2030, 1, 1))],
+                                  "request_id long, zone string, range_start timestamp, range_end timestamp")
+    found = rows_in_ranges(prices(spark, [(quarter(0), "FR", 1.0), (quarter(1), "NL", 2.0)]), years)
+    assert "Broadcast" not in plan_of(found)
+    assert [(r.request_id, r.timestamp) for r in found.collect()] == [(1, quarter(0))]

@@ -4,7 +4,8 @@ Spark has no interval join, and an equi-join on zone alone pairs every row
 with every range of its zone.  To list the rows of a range, each range is
 exploded into the UTC hours it overlaps; rows join on (zone, hour) and are then
 filtered to the exact range, so a row meets only the ranges that cover its own
-hour.  To count them, no pairs are formed: a count is the difference between
+hour.  A few requests for years of history make millions of such hours, so both
+sides are always shuffled, never broadcast.  To count them, no pairs are formed: a count is the difference between
 the numbers of rows before the range's two borders.
 """
 
@@ -38,7 +39,8 @@ def rows_in_ranges(
     ``end`` and should not carry other columns named like those of ``rows``.
     ``how='left_semi'`` keeps each covered row once instead.
     """
-    bucketed = range_hours(ranges, start, end)
+    # Spark estimates the hours by the size of the ranges, so without the hint it would collect them on the driver.
+    bucketed = range_hours(ranges, start, end).hint("merge")
     tagged = rows.withColumn(HOUR, F.date_trunc("hour", "timestamp"))
     joined = tagged.join(bucketed.withColumnRenamed("zone", "_range_zone").withColumnRenamed(HOUR, "_range_hour"),
                          [tagged["zone"] == F.col("_range_zone"), tagged[HOUR] == F.col("_range_hour"),
