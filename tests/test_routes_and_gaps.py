@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import prices
 from wattspread.operators.gaps import missing_periods
-from wattspread.operators.routes import widest_routes
+from wattspread.operators.routes import best_routes, widest_routes
 from wattspread.plans import load_jobs
 from wattspread.schemas import PRICE_FEED
 from wattspread.session import new_work_dir
@@ -80,3 +80,17 @@ def test_normalised_feed_leaves_quarantine_and_counts(spark, data_dir):
     assert tuple(counts) == (valid + rejected, valid, rejected)
     quarantine = store.reports("feed_quarantine", "batch_id long, line_no int, zone string, timestamp_text string, price_eur_mwh double, reason string")
     assert rejected > 0 and quarantine.where("reason IS NOT NULL").count() == rejected
+
+
+def test_python_gets_the_network_of_one_hour_at_a_time(spark):
+    hours = [T0 + timedelta(hours=i) for i in range(3)]
+    wanted = spark.createDataFrame([(h, "FR", z) for h in hours for z in ("NL", "NL", "BE")], "hour timestamp, cheap_zone string, dear_zone string")
+    borders = spark.createDataFrame(
+        [(hours[0], "FR", "BE", 5.0), (hours[0], "BE", "NL", 3.0), (hours[0], "FR", "NL", 1.0), (hours[1], "FR", "BE", 7.0), (T0 - timedelta(hours=1), "FR", "NL", 9.0)],
+        "hour timestamp, from_zone string, to_zone string, free_mw double")
+    found = best_routes(wanted, borders)
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.hour, r.dear_zone): (r.direct_mw, r.route_mw, r.route) for r in found.collect()}
+    assert found.count() == len(got) == 6
+    assert got[hours[0], "NL"] == (1.0, 3.0, ["FR", "BE", "NL"]) and got[hours[0], "BE"] == (5.0, 5.0, ["FR", "BE"])
+    assert got[hours[1], "BE"] == (7.0, 7.0, ["FR", "BE"]) and got[hours[1], "NL"] == got[hours[2], "BE"] == (0.0, 0.0, None)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 ROUTES = "hour timestamp, cheap_zone string, dear_zone string, direct_mw double, route_mw double, route array<string>"
 
@@ -31,34 +29,33 @@ def widest_routes(borders: dict[str, dict[str, float]], start: str) -> dict[str,
     return best
 
 
-def _routes_of_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for hour in batch.to_pylist():
-            borders: dict[str, dict[str, float]] = defaultdict(dict)
-            for border in hour["borders"] or ():
-                borders[border["from_zone"]][border["to_zone"]] = border["free_mw"]
-            wanted = defaultdict(list)
-            for trade in hour["wanted"]:
-                wanted[trade["cheap_zone"]].append(trade["dear_zone"])
-            for cheap, dear_zones in wanted.items():
-                best = widest_routes(borders, cheap)
-                for dear in dear_zones:
-                    carried, route = best.get(dear, (0.0, None))
-                    rows.append((hour["hour"], cheap, dear, borders[cheap].get(dear, 0.0), carried, route))
-        types = (batch.schema.field("hour").type, pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.string()))
-        names = ("hour", "cheap_zone", "dear_zone", "direct_mw", "route_mw", "route")
-        columns = zip(*rows) if rows else [()] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+def _routes_of_hour(wanted: pa.Table, network: pa.Table) -> pa.Table:
+    borders: dict[str, dict[str, float]] = defaultdict(dict)
+    for border in network.to_pylist():
+        borders[border["from_zone"]][border["to_zone"]] = border["free_mw"]
+    sought = defaultdict(list)
+    for trade in wanted.to_pylist():
+        sought[trade["cheap_zone"]].append((trade["hour"], trade["dear_zone"]))
+    rows = []
+    for cheap, trades in sought.items():
+        best = widest_routes(borders, cheap)
+        for hour, dear in trades:
+            carried, route = best.get(dear, (0.0, None))
+            rows.append((hour, cheap, dear, borders[cheap].get(dear, 0.0), carried, route))
+    types = (wanted.schema.field("hour").type, pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.string()))
+    names = ("hour", "cheap_zone", "dear_zone", "direct_mw", "route_mw", "route")
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
 def best_routes(wanted: DataFrame, borders: DataFrame) -> DataFrame:
     """Per (hour, cheap_zone, dear_zone) of ``wanted``: direct_mw, and route_mw and route of the widest route.
 
     ``borders`` has one row per hour, from_zone and to_zone with its free_mw
-    above 0.  An hour's network, at most one row per border, is one row of work,
-    so hours are spread over all tasks.  Without a route route_mw is 0 and route NULL.
+    above 0.  Hours are spread over all tasks, and a Python worker holds the
+    network of one hour at a time.  Without a route route_mw is 0 and route NULL.
     """
-    sought = wanted.groupBy("hour").agg(F.collect_set(F.struct("cheap_zone", "dear_zone")).alias("wanted"))
-    network = borders.groupBy("hour").agg(F.collect_list(F.struct("from_zone", "to_zone", "free_mw")).alias("borders"))
-    return sought.join(network, "hour", "left").mapInArrow(_routes_of_hours, ROUTES)
+    sought = wanted.select("hour", "cheap_zone", "dear_zone").distinct()
+    # Only hours with something to trade go to Python.
+    network = borders.select("hour", "from_zone", "to_zone", "free_mw").join(sought.select("hour").distinct(), "hour", "left_semi")
+    return sought.groupBy("hour").cogroup(network.groupBy("hour")).applyInArrow(_routes_of_hour, ROUTES)
