@@ -46,3 +46,11 @@ def test_any_cut_and_any_restart_gives_the_same_prices(spark, scratch, batches):
     # A second stream over the same files, as after a lost checkpoint, stores nothing twice.
     trade_stream.start(store, f"{scratch}/landed/*", f"{scratch}/other").awaitTermination()
     assert {(r[0], r[1]): tuple(r)[2:] for r in trade_stream.intraday_prices(store).collect()} == want
+
+
+def test_a_backlog_of_trade_files_derives_each_hour_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(3):
+        spark.createDataFrame([(i, "FR", T0, 10.0 + i, 1.0, T0)], INTRADAY_TRADES).coalesce(1).write.parquet(f"{scratch}/landed/{i}")
+    trade_stream.start(store, f"{scratch}/landed/*", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.trades for r in store.read("intraday_prices").collect()] == [3]

@@ -66,10 +66,14 @@ def intraday_prices(store: TableStore) -> DataFrame:
         F.col("timestamp").alias("delivery_start"), "zone", "trades", "p.*")
 
 
-def start(store: TableStore, trades_path: str, checkpoint: str, files_per_trigger: int = 1,
+def start(store: TableStore, trades_path: str, checkpoint: str, files_per_trigger: int | None = None,
           interval: str | None = None) -> StreamingQuery:
     """Stream the trade files of ``trades_path`` (a folder or a pattern) into ``store``.
 
+    Each micro-batch takes in all files that have landed, or ``files_per_trigger``
+    of them: it derives the delivery hours that it touches anew, so a backlog
+    taken file by file would derive most hours once per file.
+
     Every ``interval`` (such as '1 minute'), or until what has landed is taken
     in when none is given.  Starting again from ``checkpoint`` goes on where
     the stream was.
@@ -77,6 +81,7 @@ def start(store: TableStore, trades_path: str, checkpoint: str, files_per_trigge
     spark: SparkSession = prepare(store.spark)
     for table in ("intraday_trades", "intraday_prices"):
         store.create_if_absent(table)
-    landed = spark.readStream.schema(INTRADAY_TRADES).option("maxFilesPerTrigger", files_per_trigger).parquet(trades_path)
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    landed = spark.readStream.schema(INTRADAY_TRADES).options(**limit).parquet(trades_path)
     writer = landed.writeStream.foreachBatch(lambda batch, _: take_in(store, batch)).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
