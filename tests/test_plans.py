@@ -6,7 +6,8 @@ from datetime import datetime
 
 import pytest
 
-from helpers import prices, quarter
+from helpers import pairs, prices, quarter
+from wattspread.operators import spine
 from wattspread.operators.ranges import rows_in_ranges
 from wattspread.plans import flow_jobs, load_jobs, signal_jobs, zone_jobs
 
@@ -50,3 +51,13 @@ def test_hours_of_long_ranges_are_not_collected_on_the_driver(spark):
     found = rows_in_ranges(prices(spark, [(quarter(0), "FR", 1.0), (quarter(1), "NL", 2.0)]), years)
     assert "Broadcast" not in plan_of(found)
     assert [(r.request_id, r.timestamp) for r in found.collect()] == [(1, quarter(0))]
+
+
+def test_a_spine_in_one_partition_is_crossed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spine, "GRID_ROWS", 10)
+    rows = [(quarter(i), zone, float(i)) for i in range(60) for zone in ("FR", "NL", "BE")]
+    built = spine.build_spine(prices(spark, rows).coalesce(1), pairs(spark, [("FR", "NL"), ("NL", "BE")]))
+    assert spine.crossed(built.rows.coalesce(1), built.pairs).rdd.getNumPartitions() > 10
+    grid = spine.pair_grid(built)
+    assert "hashpartitioning(timestamp" in plan_of(grid).split("partial_max")[-1]
+    assert grid.where("price_a = price_b").count() == 120
