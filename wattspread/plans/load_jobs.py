@@ -188,7 +188,7 @@ def backfill(
     firsts = feedops.first_arrivals(feedops.valid_rows(normalized)).checkpoint()
     owner = F.min(F.struct("request_id", "chunk_no", "price_eur_mwh")).alias("o")
     rows_in_ranges(firsts, chunks, "chunk_start", "chunk_end").groupBy(
-        "timestamp", "zone").agg(owner).select("timestamp", "zone", "o.*").write.partitionBy("chunk_no").parquet(path)
+        "timestamp", "zone").agg(owner).select("timestamp", "zone", "o.*").hint("rebalance", "chunk_no").write.partitionBy("chunk_no").parquet(path)
     split = spark.read.schema("timestamp timestamp, zone string, request_id long, price_eur_mwh double, chunk_no int").parquet(path)
     counted = row_positions(firsts, chunks, "chunk_start", "chunk_end").withColumn("rows", F.col("next") - F.col("first")).checkpoint()
 
