@@ -10,6 +10,7 @@ from helpers import pairs, prices, quarter
 from wattspread.operators import spine
 from wattspread.operators.ranges import rows_in_ranges
 from wattspread.plans import flow_jobs, load_jobs, signal_jobs, zone_jobs
+from wattspread.session import prepare
 
 
 def plan_of(df) -> str:
@@ -61,3 +62,12 @@ def test_a_spine_in_one_partition_is_crossed_by_many_tasks(spark, monkeypatch):
     grid = spine.pair_grid(built)
     assert "hashpartitioning(timestamp" in plan_of(grid).split("partial_max")[-1]
     assert grid.where("price_a = price_b").count() == 120
+
+
+def test_tasks_get_a_size_unless_the_session_has_one(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.unset(name)
+    assert prepare(spark).conf.get(name) == "16m"
+    spark.conf.set(name, "8m")
+    assert prepare(spark).conf.get(name) == "8m"
+    spark.conf.unset(name)
