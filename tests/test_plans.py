@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from helpers import pairs, prices, quarter
 from wattspread.operators import spine
 from wattspread.operators.ranges import rows_in_ranges
 from wattspread.plans import flow_jobs, load_jobs, signal_jobs, zone_jobs
-from wattspread.session import prepare
+from wattspread.session import TASK_BYTES, prepare
 
 
 def plan_of(df) -> str:
@@ -71,3 +73,13 @@ def test_tasks_get_a_size_unless_the_session_has_one(spark):
     spark.conf.set(name, "8m")
     assert prepare(spark).conf.get(name) == "8m"
     spark.conf.unset(name)
+
+
+def test_windows_over_many_keys_get_more_tasks_than_the_session_has_partitions(spark):
+    small = spark.newSession()
+    small.conf.set("spark.sql.shuffle.partitions", "2")
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    small.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
+    rows = prepare(small).range(200_000).withColumn("n", F.count("*").over(Window.partitionBy(F.col("id") % 5_000)))
+    assert rows.rdd.getNumPartitions() > 10
+    assert small.conf.get("spark.sql.files.maxPartitionBytes") == TASK_BYTES
