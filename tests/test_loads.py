@@ -118,6 +118,14 @@ def test_month_chunks_in_local_time(spark):
         assert all(a["chunk_end"] == b["chunk_start"] for a, b in zip(mine, mine[1:]))
 
 
+def test_pending_rows_keep_the_columns_asked_for(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.insert_new("prices", prices(spark, [(quarter(0), "FR", 1)]))
+    rows = prices(spark, [(quarter(i), "FR", i) for i in range(3)]).withColumn("request_id", F.lit(7))
+    new = store.pending("prices", rows, also=["request_id"])
+    assert sorted((r.price_eur_mwh, r.request_id) for r in new.collect()) == [(1.0, 7), (2.0, 7)]
+
+
 def test_a_failing_backfill_chunk_is_reported_and_tried_again(spark, scratch, monkeypatch):
     hours = [datetime(2024, 1, 1) + timedelta(hours=30 * i) for i in range(80)]
     feed = feedops.normalize(feed_rows(spark, [(1, i, z, f"{t:%Y-%m-%dT%H:%M:%S}Z", 1.0, LANDED) for i, t in enumerate(hours) for z in ("FR", "NL")]))

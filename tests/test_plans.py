@@ -83,3 +83,11 @@ def test_windows_over_many_keys_get_more_tasks_than_the_session_has_partitions(s
     rows = prepare(small).range(200_000).withColumn("n", F.count("*").over(Window.partitionBy(F.col("id") % 5_000)))
     assert rows.rdd.getNumPartitions() > 10
     assert small.conf.get("spark.sql.files.maxPartitionBytes") == TASK_BYTES
+
+
+def test_joins_collect_little_on_the_driver_unless_the_session_says_otherwise(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    fresh = spark.newSession()
+    assert prepare(fresh).conf.get(name) == "1m"
+    fresh.conf.set(name, "-1")
+    assert prepare(fresh).conf.get(name) == "-1"

@@ -156,10 +156,15 @@ def backfill_chunk_plan(spark: SparkSession, tables_dir: str, time_zone: str = B
 
 
 def _store_chunks(store: TableStore, rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
-    """Store the new keys of ``rows``; return them and how many each request brought."""
-    inserted = store.insert_new("prices", rows, since=since, until=until)
-    return inserted, rows.join(inserted.select("timestamp", "zone"), ["timestamp", "zone"], "left_semi").groupBy("request_id").agg(
-        F.count("*").alias("rows_inserted")).checkpoint()
+    """Store the new keys of ``rows``; return them and how many each request brought.
+
+    The new rows keep their request while they are counted: matching them with
+    ``rows`` again would collect their keys on the driver, month after month.
+    """
+    new = store.pending("prices", rows, since=since, until=until, also=["request_id"])
+    inserted = new.drop("request_id")
+    store.append("prices", inserted)
+    return inserted, new.groupBy("request_id").agg(F.count("*").alias("rows_inserted"))
 
 
 def backfill(
