@@ -126,6 +126,14 @@ def test_pending_rows_keep_the_columns_asked_for(spark, scratch):
     assert sorted((r.price_eur_mwh, r.request_id) for r in new.collect()) == [(1.0, 7), (2.0, 7)]
 
 
+def test_small_appends_write_their_dates_in_several_tasks(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.insert_new("prices", prices(spark, [(quarter(96 * i), "FR", i) for i in range(40)]))
+    files = [path.name for path in Path(scratch).glob("prices/date=*/*.parquet")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
+
+
 def test_a_failing_backfill_chunk_is_reported_and_tried_again(spark, scratch, monkeypatch):
     hours = [datetime(2024, 1, 1) + timedelta(hours=30 * i) for i in range(80)]
     feed = feedops.normalize(feed_rows(spark, [(1, i, z, f"{t:%Y-%m-%dT%H:%M:%S}Z", 1.0, LANDED) for i, t in enumerate(hours) for z in ("FR", "NL")]))

@@ -91,3 +91,8 @@ def test_joins_collect_little_on_the_driver_unless_the_session_says_otherwise(sp
     assert prepare(fresh).conf.get(name) == "1m"
     fresh.conf.set(name, "-1")
     assert prepare(fresh).conf.get(name) == "-1"
+
+
+def test_feed_timestamps_are_parsed_once(spark, data_dir):
+    plan = plan_of(load_jobs.normalized_feed(spark, str(data_dir / "sf0.001")))
+    assert plan.count("RLIKE") == 1
