@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("prices", "price_feed", "fetch_requests", "bidding_zones", "spread_pairs", "border_flows", "intraday_trades",
-          "generation_mix")
+          "generation_mix", "documents", "labels")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
