@@ -6,7 +6,9 @@ import os
 
 import brute
 import numpy as np
+import pyarrow as pa
 
+from wattspread.llm import piece_lattice
 from wattspread.llm.multi_index import similar_vectors
 from wattspread.llm.piece_lattice import SPACE, Lattice, decode, encode_nbest
 from wattspread.llm.queries import nbest_pieces
@@ -120,3 +122,14 @@ def test_nbest_pieces_match_enumeration_and_decode(spark):
 def test_documents_get_five_segmentations(spark, scratch):
     spark.createDataFrame([(1, "there is a house by the sea")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     assert sorted(r["rank"] for r in nbest_pieces(spark, scratch).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_words_stay_solved_when_the_cache_is_full(monkeypatch):
+    solved, solve = [], Lattice.solve
+    monkeypatch.setattr(piece_lattice, "CACHED", 4)
+    monkeypatch.setattr(Lattice, "solve", lambda self, words: solved.extend(words) or solve(self, words))
+    encode = piece_lattice._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 2)
+    texts = ["the house by the sea", "the house on the hill", "the tree"]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [text]}) for i, text in enumerate(texts)]
+    assert len([*encode(iter(batches))]) == 3
+    assert sorted(solved) == sorted(f"{SPACE}{word}" for word in {*" ".join(texts).split()})

@@ -12,6 +12,7 @@ import heapq
 import re
 from bisect import insort
 from collections.abc import Iterator
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -187,11 +188,14 @@ def _combined(options: list[list[tuple[float, int]]], count: int) -> list[tuple[
 def _encoder(path: str, count: int):
     held: list[Lattice] = []
     known: dict[str, tuple[bytes, float, float]] = {}
+    changes: dict[str, list[tuple[float, bytes]]] = {}
 
     def others(part: str) -> list[tuple[float, bytes]]:
         """The next best segmentations of ``part``: what each costs more than the best, and its ids."""
-        ids, score, _ = known[part]
-        return [(score - s, x) for s, x in held[0].best(part, count) if x != ids][:count - 1]
+        if part not in changes:
+            ids, score, _ = known[part]
+            changes[part] = [(score - s, x) for s, x in held[0].best(part, count) if x != ids][:count - 1]
+        return changes[part]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
@@ -200,9 +204,12 @@ def _encoder(path: str, count: int):
             texts = [raw.decode("utf-8", "replace") for raw in utf8(batch.column("text"))]
             split = [held[0].part.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
             words = set().union(*split)
-            if len(known) + len(words) > CACHED:
-                known.clear()
-            known.update(held[0].solve(list(words.difference(known))))
+            new = words.difference(known)
+            if len(known) + len(new) > CACHED:
+                for held_words in (known, changes):
+                    for word in held_words.keys() - words:
+                        del held_words[word]
+            known.update(held[0].solve(list(new)))
             rows = []
             for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split, strict=True):
                 ids, scores, gaps = zip(*map(known.__getitem__, parts), strict=True) if parts else ((), (), ())
@@ -212,12 +219,13 @@ def _encoder(path: str, count: int):
                 near = near[np.argsort(gaps[near], kind="stable")[:count - 1]].tolist()
                 choices = [others(parts[i]) for i in near]
                 options = [[(0.0, -1), *((cost, n) for n, (cost, _) in enumerate(own))] for own in choices]
+                # What lies between these parts is the same in all results.
+                at = sorted(range(len(near)), key=near.__getitem__)
+                starts, ends = [0, *(near[k] + 1 for k in at)], [*(near[k] for k in at), len(ids)]
+                between = [b"".join(ids[start:end]) for start, end in zip(starts, ends, strict=True)]
                 for rank, (cost, way) in enumerate(_combined(options, count)):
-                    changed = list(ids) if rank else ids
-                    for i, own, n in zip(near, choices, way, strict=True):
-                        if n >= 0:
-                            changed[i] = own[n][1]
-                    rows.append((doc_id, rank + 1, score - cost, b"".join(changed)))
+                    own = [choices[k][way[k]][1] if way[k] >= 0 else ids[near[k]] for k in at]
+                    rows.append((doc_id, rank + 1, score - cost, b"".join(chain(*zip(between, own, strict=False), between[-1:]))))
             columns = zip(*rows, strict=True) if rows else ([],) * 4
             kinds = (pa.int64(), pa.int32(), pa.float64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -243,14 +251,14 @@ def encode_nbest(docs: DataFrame, model_path: str, count: int = 2) -> DataFrame:
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``rank``, ``score``, ``ids``) with the ``text`` that the ids stand for."""
-    held: list[list[bytes]] = []
+    held: list[pa.Array] = []
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
-            held.append(piece_texts(model_path))
-        text = held[0].__getitem__
+            held.append(pa.array(piece_texts(model_path), pa.large_binary()))
         for batch in batches:
-            texts = [b"".join(map(text, np.frombuffer(ids or b"", "<u4").tolist()))[1:].decode("utf-8", "replace")
+            # The pieces that Arrow takes lie one after the other, so their bytes are the text.
+            texts = [(held[0].take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2].to_pybytes()[1:] if ids else b"").decode("utf-8", "replace")
                      for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
